@@ -1,19 +1,18 @@
 """Sentiment model: tokenise, pad, score, label; vocabulary fitting and training.
 
-Scoring is a chain of built-in array expressions (no Python per row):
+Scoring is a chain of built-in expressions and joins (no Python per row):
 
-1. ``encode``: lower-case, filter punctuation, split, look each word up in the
-   fitted vocabulary (a map literal built once on the driver from a
-   vocabulary of checked, bounded size, shipped to executors with the task
-   plan, once per stage).
+1. ``encode``: lower-case, filter punctuation, split, and look every word up
+   in the fitted vocabulary with a hash join. The vocabulary is broadcast when
+   its size is within ``MAX_LOOKUP_ENTRIES`` (checked), else shuffled. Words
+   are regrouped per comment key; when the comments are already partitioned
+   by that key (as the latest-version view is), the regroup adds no shuffle.
 2. ``pad``: exactly ``maxlen`` ids, zeros in front, long inputs keep their
    last ids.
 3. ``predict``: a linear model, the per-class bias plus the sum of each
-   token's class weights.
+   token's class weights. The weights become dense arrays indexed by token id
+   (bounded by ``MAX_LOOKUP_ENTRIES``), so each lookup is O(1).
 4. ``label``: the class with the highest score, the earlier class on a tie.
-
-When a vocabulary is larger than ``MAX_LOOKUP_ENTRIES``, encoding switches to
-a join of exploded words against the vocabulary instead of a map literal.
 """
 
 from __future__ import annotations
@@ -25,104 +24,90 @@ from kalam.functions.text import TOKEN_FILTERS, tokenize
 from kalam.operators.sequence import global_rank
 from kalam.schema import LABELS
 
-# Largest vocabulary or weight table turned into an in-plan lookup map.
-MAX_LOOKUP_ENTRIES = 500_000
+# Largest vocabulary broadcast for lookups, and largest token id held in the
+# dense weight arrays.
+MAX_LOOKUP_ENTRIES = 2_000_000
 
 
 class LookupTooLarge(ValueError):
     pass
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LOOKUP_ENTRIES + 1).collect()
-    if len(rows) > MAX_LOOKUP_ENTRIES:
-        raise LookupTooLarge(f"{what} has more than {MAX_LOOKUP_ENTRIES} entries")
-    return rows
-
-
-def vocabulary_map(vocabulary: DataFrame, num_words: int | None = None) -> Column:
-    """The vocabulary as a ``map<string,int>`` literal (size checked)."""
+def _vocab(vocabulary: DataFrame, num_words: int | None) -> DataFrame:
     vocab = vocabulary.select("word", "token_id")
     if num_words is not None:
         vocab = vocab.where(F.col("token_id") < num_words)
-    rows = _bounded_rows(vocab, "vocabulary")
-    words = [r.word for r in rows]
-    ids = [r.token_id for r in rows]
-    if not words:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.array(*[F.lit(w) for w in words]),
-                             F.array(*[F.lit(i).cast("int") for i in ids]))
+    return vocab
 
 
-def encode_with_map(text: Column, lookup: Column) -> Column:
-    """Word ids of ``text`` in text order; unknown words dropped."""
-    ids = F.transform(tokenize(text), lambda w: F.try_element_at(lookup, w))
-    return F.filter(ids, lambda i: i.isNotNull())
+def _fits(df: DataFrame) -> bool:
+    return df.limit(MAX_LOOKUP_ENTRIES + 1).count() <= MAX_LOOKUP_ENTRIES
 
 
 def encode_tokens(comments: DataFrame, vocabulary: DataFrame, text_col: str = "user_comment",
-                  key: str = "id", num_words: int | None = None) -> DataFrame:
-    """Add ``token_ids`` to ``comments`` (keyed by ``key``)."""
-    try:
-        lookup = vocabulary_map(vocabulary, num_words)
-    except LookupTooLarge:
-        return _encode_by_join(comments, vocabulary, text_col, key, num_words)
-    return comments.withColumn("token_ids", encode_with_map(F.col(text_col), lookup))
-
+                  key: str = "id", num_words: int | None = None,
+                  vocab_fits: bool | None = None) -> DataFrame:
+    """Add ``token_ids`` (word ids in text order, unknown words dropped).
 
-def _encode_by_join(comments: DataFrame, vocabulary: DataFrame, text_col: str, key: str,
-                    num_words: int | None) -> DataFrame:
-    vocab = vocabulary.select("word", "token_id")
-    if num_words is not None:
-        vocab = vocab.where(F.col("token_id") < num_words)
-    words = comments.select(key, F.posexplode(tokenize(F.col(text_col))).alias("pos", "word"))
-    ids = (words.join(vocab, "word")
-           .groupBy(key)
-           .agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_t")))
-    return (comments.join(ids, key, "left")
-            .withColumn("token_ids", F.coalesce(F.transform("_t", lambda s: s["token_id"]),
-                                                F.array().cast("array<int>")))
-            .drop("_t"))
+    ``comments`` must be unique on ``key``. Empty or null texts get [].
+    """
+    vocab = _vocab(vocabulary, num_words)
+    if vocab_fits if vocab_fits is not None else _fits(vocab):
+        vocab = F.broadcast(vocab)
+    carried = [c for c in comments.columns if c != key]
+    words = comments.select(key, F.posexplode_outer(tokenize(F.col(text_col))).alias("_pos", "word"))
+    matched = words.join(vocab, "word", "left")
+    ids = (matched.groupBy(key)
+           .agg(F.array_sort(F.collect_list(
+               F.when(F.col("token_id").isNotNull(), F.struct("_pos", "token_id")))).alias("_t")))
+    with_ids = ids.select(key, F.transform("_t", lambda s: s["token_id"]).alias("token_ids"))
+    if not carried:
+        return with_ids
+    return comments.join(with_ids, key)
 
 
 def pad_ids(ids: Column, maxlen: int = 100) -> Column:
     """Exactly ``maxlen`` ids: zeros in front, or the last ``maxlen`` ids."""
-    padded = F.concat(F.array_repeat(F.lit(0), maxlen), F.coalesce(ids, F.array().cast("array<int>")))
+    padded = F.concat(F.array_repeat(F.lit(0), maxlen),
+                      F.coalesce(ids, F.array().cast("array<int>")))
     return F.slice(padded, -maxlen, maxlen)
 
 
-def weight_maps(weights: DataFrame) -> tuple[list[int], list[Column]]:
-    """Bias (token 0) and per-class ``map<int,bigint>`` literals of weights."""
-    rows = _bounded_rows(weights, "token weights")
-    bias = [0, 0, 0]
-    maps = []
-    per_class = {c: ([], []) for c in LABELS}
-    for r in rows:
+def _long_array(values: list[int]) -> Column:
+    return F.expr("array(" + ", ".join(f"{int(v)}L" for v in values) + ")")
+
+
+def weight_arrays(weights: DataFrame) -> tuple[list[int], list[Column]]:
+    """Bias (token 0) and one dense ``array<bigint>`` of weights per class.
+
+    Element ``i`` (0-based) holds the weight of token id ``i``; ids missing
+    from the table weigh 0. The largest id is checked before collecting.
+    """
+    top = weights.agg(F.max("token_id")).first()[0]
+    if top is not None and top >= MAX_LOOKUP_ENTRIES:
+        raise LookupTooLarge(f"token id {top} exceeds {MAX_LOOKUP_ENTRIES}")
+    size = (top or 0) + 1
+    dense = {c: [0] * size for c in LABELS}
+    for r in weights.where(F.col("token_id") >= 0).collect():
         for c in LABELS:
-            if r.token_id == 0:
-                bias[LABELS.index(c)] = int(r[f"w_{c}"] or 0)
-            per_class[c][0].append(F.lit(r.token_id).cast("int"))
-            per_class[c][1].append(F.lit(int(r[f"w_{c}"] or 0)).cast("bigint"))
-    for c in LABELS:
-        keys, vals = per_class[c]
-        maps.append(F.map_from_arrays(F.array(*keys), F.array(*vals)) if keys
-                    else F.create_map().cast("map<int,bigint>"))
-    return bias, maps
-
-
-def linear_scores(padded: Column, bias: list[int], maps: list[Column]) -> Column:
+            dense[c][r.token_id] = int(r[f"w_{c}"] or 0)
+    bias = [dense[c][0] for c in LABELS]
+    return bias, [_long_array(dense[c]) for c in LABELS]
+
+
+def linear_scores(padded: Column, bias: list[int], arrays: list[Column]) -> Column:
     """[negative, neutral, positive] scores: bias plus summed token weights.
 
-    Positions holding 0 are padding; ids missing from the weights add 0.
+    Positions holding 0 are padding; ids outside the weight table add 0.
     """
     zero = F.lit(0).cast("bigint")
 
     def add_weight(weights: Column):
         return lambda acc, t: acc + F.when(
-            t > 0, F.coalesce(F.try_element_at(weights, t), zero)).otherwise(zero)
+            t > 0, F.coalesce(F.try_element_at(weights, t + 1), zero)).otherwise(zero)
 
-    return F.array(*[F.aggregate(padded, F.lit(b).cast("bigint"), add_weight(m))
-                     for b, m in zip(bias, maps)])
+    return F.array(*[F.aggregate(padded, F.lit(b).cast("bigint"), add_weight(w))
+                     for b, w in zip(bias, arrays)])
 
 
 def argmax_label(scores: Column) -> Column:
@@ -134,8 +119,8 @@ def argmax_label(scores: Column) -> Column:
 class LinearSentimentModel:
     """Tokenizer vocabulary plus a linear weight table, loaded once.
 
-    Both lookups are turned into plan literals on construction, so scoring
-    many DataFrames reuses them.
+    The weight arrays are built on construction and reused for every
+    DataFrame the model scores.
     """
 
     def __init__(self, vocabulary: DataFrame, weights: DataFrame, maxlen: int = 100,
@@ -143,22 +128,17 @@ class LinearSentimentModel:
         self.vocabulary = vocabulary
         self.maxlen = maxlen
         self.num_words = num_words
-        self.bias, self.maps = weight_maps(weights)
-        try:
-            self.lookup = vocabulary_map(vocabulary, num_words)
-        except LookupTooLarge:
-            self.lookup = None
+        self.bias, self.arrays = weight_arrays(weights)
+        self.vocab_fits = _fits(_vocab(vocabulary, num_words))
 
     def encoded(self, df: DataFrame, text_col: str = "user_comment", key: str = "id") -> DataFrame:
-        if self.lookup is not None:
-            return df.withColumn("token_ids", encode_with_map(F.col(text_col), self.lookup))
-        return _encode_by_join(df, self.vocabulary, text_col, key, self.num_words)
+        return encode_tokens(df, self.vocabulary, text_col, key, self.num_words, self.vocab_fits)
 
     def scored(self, df: DataFrame, text_col: str = "user_comment", key: str = "id") -> DataFrame:
         """Add ``token_ids``, ``padded``, ``scores`` and ``model_sentiment``."""
         enc = self.encoded(df, text_col, key)
         return (enc.withColumn("padded", pad_ids(F.col("token_ids"), self.maxlen))
-                .withColumn("scores", linear_scores(F.col("padded"), self.bias, self.maps))
+                .withColumn("scores", linear_scores(F.col("padded"), self.bias, self.arrays))
                 .withColumn("model_sentiment", argmax_label(F.col("scores"))))
 
 
