@@ -58,6 +58,12 @@ def current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir)
 
 
+LOG_LATEST_SQL = """
+SELECT seq, id, article_title, article_url, user_comment, topic, score, created_at, sentiment
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM comment_log)
+WHERE rn = 1
+"""
+
 UNION_COMMENTS_SQL = """
 SELECT CAST(NULL AS BIGINT) AS seq, id, article_title, article_url, user_comment, topic,
        score, created_at, sentiment FROM master_comments
