@@ -195,21 +195,27 @@ def _log_job(spark: SparkSession, data_dir: str, name: str, with_base: bool = Tr
     return job, topic_table, trend_table
 
 
-def stream_trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_topics(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                           root: str | None = None) -> DataFrame:
     """Trending table maintained incrementally over the log as a stream."""
-    _, topic_table, _ = _log_job(spark, data_dir, "stream_trending", topic_agg=True)
+    _, topic_table, _ = _log_job(spark, data_dir, "stream_trending", topic_agg=True,
+                                 max_files=max_files, root=root)
     return trending_from_measures(topic_table.read())
 
 
-def stream_sentiment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_insights(spark: SparkSession, data_dir: str,
+                              max_files: int | None = None) -> DataFrame:
     """Sentiment shares maintained incrementally over the log as a stream."""
-    _, topic_table, _ = _log_job(spark, data_dir, "stream_insights", topic_agg=True)
+    _, topic_table, _ = _log_job(spark, data_dir, "stream_insights", topic_agg=True,
+                                 max_files=max_files)
     return insights_from_measures(topic_table.read())
 
 
-def stream_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_trend(spark: SparkSession, data_dir: str,
+                           max_files: int | None = None) -> DataFrame:
     """Daily label counts per topic, maintained over the log as a stream."""
-    _, _, trend_table = _log_job(spark, data_dir, "stream_trend", trend_agg=True)
+    _, _, trend_table = _log_job(spark, data_dir, "stream_trend", trend_agg=True,
+                                 max_files=max_files)
     return trend_table.read().select("window_start", "topic", "comments", "positive_count",
                                      "negative_count", "neutral_count")
 
@@ -221,11 +227,12 @@ def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_from_measures(topic_table.read())
 
 
-def replay_history(spark: SparkSession, data_dir: str, view_name: str = "comment_history"
-                   ) -> DataFrame:
+def replay_history(spark: SparkSession, data_dir: str, view_name: str = "comment_history",
+                   max_files: int | None = None) -> DataFrame:
     """Replay the whole log with a new checkpoint into a new, empty store and
     register the latest rows as a temporary view for ad-hoc SQL."""
-    job, _, _ = _log_job(spark, data_dir, "replay_history", with_base=False)
+    job, _, _ = _log_job(spark, data_dir, "replay_history", with_base=False,
+                         max_files=max_files)
     result = job.view()
     result.createOrReplaceTempView(view_name)
     return result
@@ -326,9 +333,11 @@ def start_stream_ingest(spark: SparkSession, data_dir: str, root: str,
     return job, query
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, data_dir: str,
+                         max_files: int | None = None) -> DataFrame:
     """Ingest every stored comment record and return the master store."""
-    job, _ = start_stream_ingest(spark, data_dir, work_dir(spark, "ingest"), trigger=None)
+    job, _ = start_stream_ingest(spark, data_dir, work_dir(spark, "ingest"), trigger=None,
+                                 max_files=max_files)
     return job.view()
 
 
