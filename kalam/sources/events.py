@@ -42,53 +42,71 @@ def _parse_created_at(text: Column) -> Column:
 
 
 def typed_records(records: DataFrame) -> DataFrame:
-    """Every record with its decoded fields and ``reason`` (null if accepted)."""
-    v = F.try_parse_json(F.col("value"))
+    """Every record with its decoded fields and ``reason`` (null if accepted).
+
+    The value is parsed once, and each field's JSON type is computed once in
+    its own projection; the checks then read those columns.
+    """
+    v = F.col("_v")
     staged = records.select(
         F.col("topic").alias("kafka_topic"), "partition", "offset", "timestamp", "value",
-        v.alias("_v"))
-    doc_type = F.schema_of_variant(F.col("_v"))
-    text_checks = [(~_field_type(F.col("_v"), f).isin("STRING", "VOID")
-                    & _field_type(F.col("_v"), f).isNotNull(), f"{f} is not text")
-                   for f in TEXT_FIELDS]
-    score_type = _field_type(F.col("_v"), "score")
-    score_int = F.try_variant_get(F.col("_v"), "$.score", "int")
-    created_type = _field_type(F.col("_v"), "created_at")
-    created_text = F.variant_get(F.col("_v"), "$.created_at", "string")
-    created = F.when(created_type == "STRING", _parse_created_at(created_text))
+        F.try_parse_json(F.col("value")).alias("_v"))
+    typed = staged.select(
+        "*", F.schema_of_variant(v).alias("_doc"),
+        *[_field_type(v, f).alias(f"_t_{f}") for f in TEXT_FIELDS + ["score", "created_at"]],
+        *[F.variant_get(v, f"$.{f}", "string").alias(f) for f in TEXT_FIELDS],
+        F.try_variant_get(v, "$.score", "int").alias("score"),
+        F.variant_get(v, "$.created_at", "string").alias("_created_text"))
+    parsed = typed.withColumn(
+        "created_at", F.when(F.col("_t_created_at") == "STRING",
+                             _parse_created_at(F.col("_created_text"))))
+
+    def present(f: str) -> Column:
+        t = F.col(f"_t_{f}")
+        return t.isNotNull() & (t != "VOID")
 
     reason = F.when(F.col("value").isNull(), F.lit("null value"))
-    reason = reason.when(F.col("_v").isNull(), F.lit("not valid JSON"))
-    reason = reason.when(~doc_type.startswith("OBJECT"), F.lit("not a JSON object"))
-    for check, why in text_checks:
-        reason = reason.when(check, F.lit(why))
-    reason = reason.when(score_type.isNotNull() & (score_type != "VOID")
-                         & ~score_type.isin(*INTEGER_TYPES), F.lit("score is not an integer"))
-    reason = reason.when(score_type.isin(*INTEGER_TYPES) & score_int.isNull(),
+    reason = reason.when(v.isNull(), F.lit("not valid JSON"))
+    reason = reason.when(~F.col("_doc").startswith("OBJECT"), F.lit("not a JSON object"))
+    for f in TEXT_FIELDS:
+        reason = reason.when(present(f) & (F.col(f"_t_{f}") != "STRING"), F.lit(f"{f} is not text"))
+    reason = reason.when(present("score") & ~F.col("_t_score").isin(*INTEGER_TYPES),
+                         F.lit("score is not an integer"))
+    reason = reason.when(present("score") & F.col("score").isNull(),
                          F.lit("score out of INT range"))
-    reason = reason.when(created_type.isNotNull() & (created_type != "VOID")
-                         & (created_type != "STRING"), F.lit("created_at is not text"))
-    reason = reason.when((created_type == "STRING")
-                         & (~created_text.rlike(CREATED_AT_PATTERN) | created.isNull()),
+    reason = reason.when(present("created_at") & (F.col("_t_created_at") != "STRING"),
+                         F.lit("created_at is not text"))
+    reason = reason.when(present("created_at")
+                         & (~F.col("_created_text").rlike(CREATED_AT_PATTERN)
+                            | F.col("created_at").isNull()),
                          F.lit("created_at has an unknown format"))
+    return parsed.select("kafka_topic", "partition", "offset", "timestamp", "value",
+                         *TEXT_FIELDS, "score", "created_at", reason.alias("reason"))
+
 
-    fields = [F.variant_get(F.col("_v"), f"$.{f}", "string").alias(f) for f in TEXT_FIELDS]
-    return staged.select(
-        "kafka_topic", "partition", "offset", "timestamp", "value", *fields,
-        score_int.alias("score"), created.alias("created_at"), reason.alias("reason"))
+def _rows_where(df: DataFrame, keep) -> DataFrame:
+    """Rows of ``df`` for which ``keep(row struct)`` holds.
+
+    Written as a generator over a one-element array rather than a filter: a
+    filter on ``reason`` would be pushed below the parse and re-evaluate the
+    JSON parse once per check, while the generator reads each row's
+    projected values once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), keep)))
 
 
 def decode_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Accepted records of the comment topics as typed rows."""
-    return (typed_records(with_prefix(records, prefix))
-            .where(F.col("reason").isNull()).select(*DECODED_COLUMNS))
+    typed = typed_records(with_prefix(records, prefix))
+    return _rows_where(typed, lambda r: r["reason"].isNull()).select(*DECODED_COLUMNS)
 
 
 def rejected_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Quarantine: records of the comment topics that cannot be decoded."""
-    return (typed_records(with_prefix(records, prefix))
-            .where(F.col("reason").isNotNull())
-            .select("kafka_topic", "partition", "offset", "value", "reason"))
+    typed = typed_records(with_prefix(records, prefix))
+    return _rows_where(typed, lambda r: r["reason"].isNotNull()).select(
+        "kafka_topic", "partition", "offset", "value", "reason")
 
 
 def replay_audit(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
