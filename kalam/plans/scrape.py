@@ -34,12 +34,25 @@ def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entries(spark, data_dir)
 
 
-def rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polls with no body or a malformed one, with the reason."""
+def rejected_feed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of feed polls with no body or a malformed one, with the reason."""
     polls = read_table(spark, data_dir, "feed_polls")
     return feed_src.rejected_polls(polls, feed_src.parse_polls(polls))
 
 
+def failed_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of page fetches that gave no usable page, with the reason."""
+    return page_src.failed_fetches(read_table(spark, data_dir, "article_pages"))
+
+
+FAILED_PAGE_FETCHES_SQL = """
+SELECT fetch_id, url, fetched_at, http_status,
+       CASE WHEN http_status <> 200 THEN 'http status ' || CAST(http_status AS VARCHAR)
+            ELSE 'empty body' END AS reason
+FROM article_pages WHERE http_status <> 200 OR html IS NULL
+"""
+
+
 def feed_article_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed link: first and last listing poll, poll count, latest title."""
     return _articles(spark, data_dir)
