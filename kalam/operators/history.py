@@ -18,8 +18,10 @@ def topic_reassignments(log: DataFrame) -> DataFrame:
     """Observations whose topic differs from the same id's previous one.
 
     Null is compared as a value: null to 'x' is a change, null to null not.
+    Copies of a seq (a retried write) compare equal to each other, so they
+    never produce a row and need no separate deduplication pass.
     """
-    steps = previous_in_sequence(distinct_log(log).select("id", "seq", "topic", "created_at"),
+    steps = previous_in_sequence(log.select("id", "seq", "topic", "created_at"),
                                  "id", "seq", ["topic"])
     return (steps.where(F.col("has_prev") & ~F.col("prev_topic").eqNullSafe(F.col("topic")))
             .select("id", "seq", F.col("prev_topic").alias("old_topic"),
@@ -30,10 +32,11 @@ def topic_reassignments(log: DataFrame) -> DataFrame:
 def sentiment_flips(log: DataFrame) -> DataFrame:
     """Observations whose sentiment label differs from the previous one.
 
-    ``text_changed`` tells whether the comment text changed with it.
+    ``text_changed`` tells whether the comment text changed with it. Copies
+    of a seq compare equal to each other and never produce a row.
     """
     steps = previous_in_sequence(
-        distinct_log(log).select("id", "seq", "sentiment", "user_comment"),
+        log.select("id", "seq", "sentiment", "user_comment"),
         "id", "seq", ["sentiment", "user_comment"])
     return (steps.where(F.col("has_prev")
                         & ~F.col("prev_sentiment").eqNullSafe(F.col("sentiment")))

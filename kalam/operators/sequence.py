@@ -25,22 +25,23 @@ def previous_in_sequence(df: DataFrame, key: str, order_col: str,
                          carry: list[str], width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Add ``has_prev`` and ``prev_<c>`` for every ``c`` in ``carry``.
 
-    Rows are ordered by ``order_col`` (a whole number, unique per key) within
-    ``key``. ``has_prev`` is false for the first row of a key, whose
-    ``prev_*`` columns are null; otherwise ``prev_*`` hold the previous row's
-    values, nulls included.
+    Rows are ordered by ``order_col`` (a whole number) within ``key``.
+    ``has_prev`` is false for the first row of a key, whose ``prev_*`` columns
+    are null; otherwise ``prev_*`` hold the previous row's values, nulls
+    included. Rows are shuffled once, by (key, range); the per-range tails
+    are taken from the already partitioned rows.
     """
     bucket = F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
-    staged = df.withColumn("_bucket", bucket)
-    in_range = Window.partitionBy(key, "_bucket").orderBy(order_col)
     payload = F.struct(*[F.col(c) for c in carry])
-    with_lag = (staged
+    in_range = Window.partitionBy(key, "_bucket").orderBy(order_col)
+    with_lag = (df.withColumn("_bucket", bucket)
+                .withColumn("_payload", payload)
                 .withColumn("_pos", F.row_number().over(in_range))
-                .withColumn("_lag", F.lag(payload).over(in_range)))
+                .withColumn("_lag", F.lag("_payload").over(in_range)))
     # Last row of every (key, range), then the tail of the previous non-empty
-    # range of the same key.
-    tails = (staged.groupBy(key, "_bucket")
-             .agg(F.max_by(payload, F.col(order_col)).alias("_tail")))
+    # range of the same key (one small row per range).
+    tails = (with_lag.groupBy(key, "_bucket")
+             .agg(F.max_by(F.col("_payload"), F.col(order_col)).alias("_tail")))
     prev_tails = (tails
                   .withColumn("_prev_tail",
                               F.lag("_tail").over(Window.partitionBy(key).orderBy("_bucket")))
@@ -52,28 +53,28 @@ def previous_in_sequence(df: DataFrame, key: str, order_col: str,
         "has_prev", (F.col("_pos") > 1) | F.col("_prev_tail").isNotNull())
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.col("_prev").getField(c))
-    return out.drop("_bucket", "_pos", "_lag", "_prev_tail", "_prev")
+    return out.drop("_bucket", "_payload", "_pos", "_lag", "_prev_tail", "_prev")
 
 
 def positions_in_groups(df: DataFrame, group: str, order_col: str,
                         width: int = DEFAULT_RANGE_WIDTH, name: str = "offset") -> DataFrame:
     """Add the 0-based position of each row within ``group`` by ``order_col``.
 
-    Positions are dense (0..m-1 per group). Per-range counts are summed into
-    offsets over a small (group, range) table that is broadcast back.
+    Positions are dense (0..m-1 per group). Rows are numbered inside their
+    (group, range) after one shuffle; per-range counts from the same
+    partitioned rows are summed into offsets over a small table joined back.
     """
     bucket = F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
-    staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    local = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(order_col))
+    numbered = df.withColumn("_bucket", bucket).withColumn("_local", local)
+    counts = numbered.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (counts.withColumn(
         "_base",
         F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_bucket")
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
               .select(group, "_bucket", "_base"))
-    local = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(order_col))
-    return (staged.withColumn("_local", local)
-            .join(before, [group, "_bucket"], "left")
+    return (numbered.join(before, [group, "_bucket"], "left")
             .withColumn(name, (F.col("_base") + F.col("_local") - 1).cast("bigint"))
             .drop("_bucket", "_local", "_base"))
 
