@@ -28,7 +28,6 @@ from kalam.operators import topics
 from kalam.operators import dashboard as dash
 from kalam.operators.sentiment import LinearSentimentModel
 from kalam.operators.stores import processed_form
-from kalam.operators.latest import latest_per_key
 from kalam.schema import (
     COMMENT_COLUMNS,
     MASTER_SCHEMA,
@@ -40,7 +39,8 @@ from kalam.session import join_path, work_dir
 from kalam.sources import events as ev
 from kalam.sources import pages as page_src
 from kalam.sources.tables import read_table
-from kalam.streaming import sources
+from kalam.operators.latest import latest_per_key
+from kalam.streaming import latest_state, sources
 from kalam.streaming.state import ChangeLog, KeyedResult, VersionedAggregate
 
 log = logging.getLogger(__name__)
@@ -55,13 +55,13 @@ TREND_MEASURES = ["comments", "positive_count", "negative_count", "neutral_count
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-        trigger: str | None = None, name: str | None = None):
+        trigger: str | None = None, name: str | None = None, output_mode: str = "append"):
     """Start ``stream`` into ``handler`` (a foreachBatch function).
 
     ``trigger`` None processes everything available and stops; otherwise it
     is a processing-time interval and the running query is returned.
     """
-    writer = (stream.writeStream.foreachBatch(handler)
+    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -122,16 +122,29 @@ def insights_from_measures(agg: DataFrame) -> DataFrame:
 class LogViewJob:
     """Maintains the latest comment per id over the log, on top of a base.
 
-    Per batch: copies of a seq count once, the batch's latest row per id is
-    compared with the id's current row (read for the batch's ids only), the
-    winners are stored as the batch's changes, and every registered aggregate
-    receives minus the superseded row plus the new one.
+    Per micro-batch: copies of a seq count once, the batch's latest row per
+    id is compared with the id's current version, the winners are stored as
+    the batch's changes, and every registered aggregate receives minus the
+    superseded version plus the new one.
+
+    Two ways to find the current versions:
+
+    - ``lookup="scan"`` (default): read the store for the batch's ids only.
+      Change partitions are bucketed by id, so only the buckets the batch
+      touches are read; all work stays in the JVM.
+    - ``lookup="state"``: keep the latest version per id in the streaming
+      state store (``latest_state``), seeded from the base. No store read per
+      batch, but one Python call per changed id and per seeded id, so it
+      suits small stores with frequent small batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None,
                  aggregates: list[tuple[VersionedAggregate, Callable[[DataFrame, int], DataFrame]]]
-                 = (), after_batch: Callable[[int], None] | None = None):
+                 = (), after_batch: Callable[[int], None] | None = None,
+                 lookup: str = "scan"):
         self.spark = spark
+        self.base = base
+        self.lookup = lookup
         self.store = ChangeLog(spark, join_path(root, "store"), COMMENT_COLUMNS, ["seq"],
                                base=base, schema=OBSERVATION_SCHEMA)
         self.aggregates = list(aggregates)
@@ -140,25 +153,35 @@ class LogViewJob:
         for agg, contrib in self.aggregates:
             agg.initialize(contrib(start, 1))
 
+    def changes(self, observations: DataFrame) -> DataFrame:
+        """What the batch function receives for a stream of observations."""
+        if self.lookup == "state":
+            return latest_state.latest_version_changes(observations, self.base)
+        return observations
+
+    def _scan_changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        rows = latest_per_key(batch.dropDuplicates(["seq"]), ["id"], [F.col("seq").desc()])
+        old = self.store.view(before=batch_id, keys=rows.select("id"))
+        old = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
+        joined = rows.join(old, rows["id"] == old["old_id"], "left")
+        wins = (F.col("old_id").isNull() | F.col("old_seq").isNull()
+                | (F.col("seq") > F.col("old_seq")))
+        values = [c for c in COMMENT_COLUMNS if c != "id"]
+        return joined.where(wins).select(
+            "id", "seq", *values, F.col("old_id").isNotNull().alias("had_old"),
+            *[F.col(f"old_{c}") for c in values])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = latest_per_key(batch.dropDuplicates(["seq"]), ["id"],
-                              [F.col("seq").desc()]).persist()
+        changes = (batch if self.lookup == "state"
+                   else self._scan_changes(batch, batch_id)).persist()
         try:
-            old = self.store.view(before=batch_id, keys=rows.select("id"))
-            old = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
-            joined = rows.join(old, rows["id"] == old["old_id"], "left")
-            wins = (F.col("old_id").isNull() | F.col("old_seq").isNull()
-                    | (F.col("seq") > F.col("old_seq")))
-            winners = joined.where(wins).persist()
-            self.store.write(batch_id, winners.select(*OBSERVATION_COLUMNS))
-            superseded = winners.where(F.col("old_id").isNotNull()).select(
-                *[F.col(f"old_{c}").alias(c) for c in COMMENT_COLUMNS])
-            new = winners.select(*COMMENT_COLUMNS)
+            self.store.write(batch_id, latest_state.new_rows(changes))
+            superseded = latest_state.old_rows(changes)
+            new = latest_state.new_rows(changes).select(*COMMENT_COLUMNS)
             for agg, contrib in self.aggregates:
                 agg.apply(batch_id, contrib(superseded, -1).unionByName(contrib(new, 1)))
-            winners.unpersist()
         finally:
-            rows.unpersist()
+            changes.unpersist()
         if self.after_batch:
             self.after_batch(batch_id)
 
@@ -168,7 +191,7 @@ class LogViewJob:
 
 def _log_job(spark: SparkSession, data_dir: str, name: str, with_base: bool = True,
              topic_agg: bool = False, trend_agg: bool = False, publish: bool = False,
-             max_files: int | None = None, root: str | None = None):
+             max_files: int | None = None, root: str | None = None, lookup: str = "scan"):
     root = root or work_dir(spark, name)
     base = read_table(spark, data_dir, "master_comments") if with_base else None
     aggs = []
@@ -189,17 +212,17 @@ def _log_job(spark: SparkSession, data_dir: str, name: str, with_base: bool = Tr
         payload.write.mode("overwrite").text(join_path(root, "published", f"b={batch_id}"))
         log.info("dashboard published after batch %d", batch_id)
 
-    job = LogViewJob(spark, root, base, aggs, publish_batch if publish else None)
-    run(sources.log_stream(spark, data_dir, max_files), job.process,
-        join_path(root, "checkpoint"), name=None)
+    job = LogViewJob(spark, root, base, aggs, publish_batch if publish else None, lookup)
+    run(job.changes(sources.log_stream(spark, data_dir, max_files)), job.process,
+        join_path(root, "checkpoint"), output_mode="update" if lookup == "state" else "append")
     return job, topic_table, trend_table
 
 
 def stream_trending_topics(spark: SparkSession, data_dir: str, max_files: int | None = None,
-                           root: str | None = None) -> DataFrame:
+                           root: str | None = None, lookup: str = "scan") -> DataFrame:
     """Trending table maintained incrementally over the log as a stream."""
     _, topic_table, _ = _log_job(spark, data_dir, "stream_trending", topic_agg=True,
-                                 max_files=max_files, root=root)
+                                 max_files=max_files, root=root, lookup=lookup)
     return trending_from_measures(topic_table.read())
 
 

@@ -17,7 +17,7 @@ attempt, and a batch becomes visible only once its commit marker is written.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,8 +49,9 @@ class ChangeLog:
 
     def __init__(self, spark: SparkSession, root: str, columns: list[str], order: list[str],
                  key: str = "id", base: DataFrame | None = None,
-                 schema: StructType | None = None):
+                 schema: StructType | None = None, buckets: int = 64):
         self.spark = spark
+        self.buckets = buckets
         self.schema = schema
         self.root = root
         self.columns = columns
@@ -62,10 +63,15 @@ class ChangeLog:
     def _changes_path(self) -> str:
         return join_path(self.root, "changes")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store ``rows`` (columns plus ordering columns) as this batch's changes."""
+        """Store ``rows`` (columns plus ordering columns) as this batch's
+        changes, partitioned by a hash bucket of the key."""
         (rows.select(*self.columns, *[c for c in self.order if c not in self.columns])
-         .write.mode("overwrite")
+         .withColumn("_bucket", self._bucket())
+         .write.mode("overwrite").partitionBy("_bucket")
          .parquet(join_path(self._changes_path(), f"batch={batch_id}")))
         self.commits.mark(batch_id)
 
@@ -78,6 +84,10 @@ class ChangeLog:
             *[join_path(self._changes_path(), f"batch={b}") for b in committed])
         return rows.drop("batch")
 
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Hash buckets of ``keys`` (at most ``buckets`` values)."""
+        return [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+
     def view(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The latest document per key; ``keys`` (one column, the key)
         restricts the read to those keys, ``before`` to earlier batches."""
@@ -90,6 +100,9 @@ class ChangeLog:
             parts.append(base.withColumn("_side", F.lit(0)))
         changes = self.changes(before)
         if changes is not None:
+            if keys is not None:
+                # Partition pruning: read only the buckets these keys hash to.
+                changes = changes.where(F.col("_bucket").isin(self.touched_buckets(keys)))
             parts.append(changes.select(*self.columns, *order_cols).withColumn("_side", F.lit(1)))
         if not parts:
             return self.spark.createDataFrame([], self._empty_schema())

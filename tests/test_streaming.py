@@ -81,3 +81,12 @@ def test_ingest_equals_batch_upsert(spark, split_dir):
     want = stores.upsert_by_id(read_table(spark, split_dir, "master_comments"), scored,
                                ["timestamp", "partition", "offset"], COMMENT_COLUMNS)
     assert rows(got) == rows(want)
+
+
+def test_state_store_lookup_gives_the_same_trending(spark, data_root, scratch_dir):
+    small = os.path.join(data_root, "sf0.001")
+    cur = latest.current_comments(read_table(spark, small, "comment_log"),
+                                  read_table(spark, small, "master_comments"))
+    got = jobs.stream_trending_topics(spark, small, root=os.path.join(scratch_dir, "state"),
+                                      lookup="state")
+    assert rows(got) == rows(topics.trending_topics(cur))
