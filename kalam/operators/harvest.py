@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalam.operators.latest import latest_per_key
+from kalam.session import checkpoint_root
 from kalam.sources import pages as page_src
 
 # Most fetch ids a semi-join broadcasts (8-byte ids: about 40 MB).
@@ -70,8 +71,11 @@ def harvest(spark: SparkSession, articles: DataFrame, pages: DataFrame) -> DataF
 
     ``articles`` has link and latest_title. One row per extracted comment,
     with the article's cleaned title; the same id on two articles stays two
-    rows.
+    rows. The article list (one row per link) is checkpointed once because
+    both the page choice and the title join read it.
     """
+    checkpoint_root(spark)
+    articles = articles.checkpoint(eager=True)
     parsed = parsed_latest_pages_for(spark, pages, articles)
     comments = page_src.page_comment_rows(parsed)
     titles = articles.select(F.col("link").alias("article_url"),
@@ -84,6 +88,8 @@ def harvest(spark: SparkSession, articles: DataFrame, pages: DataFrame) -> DataF
 def articles_with_comments(spark: SparkSession, articles: DataFrame,
                            pages: DataFrame) -> DataFrame:
     """Feed articles whose latest page yields comments, with the count."""
+    checkpoint_root(spark)
+    articles = articles.checkpoint(eager=True)
     parsed = parsed_latest_pages_for(spark, pages, articles)
     counts = (parsed.select(F.col("url").alias("article_url"),
                             F.size("comments").cast("bigint").alias("comments"))

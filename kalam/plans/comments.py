@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kalam.operators import dashboard as dash
 from kalam.operators import history, latest, topics
+from kalam.session import checkpoint_root
 from kalam.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -189,13 +190,15 @@ FROM comment_log GROUP BY article_url, article_title
 def comments_per_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows handled per article before deduplication; logs the total.
 
-    The total is gathered by ``observe`` while the per-article counts are
-    computed, so it costs no extra pass over the log.
+    The per-article counts (one row per article) are checkpointed once, and
+    the total is summed from them, so the log is read a single time.
     """
     obs, _ = load_comments(spark, data_dir)
-    per_article = topics.comments_per_article(obs)
-    observed = per_article.observe("comments_handled", F.sum("handled").alias("total"))
-    return observed
+    checkpoint_root(spark)
+    per_article = topics.comments_per_article(obs).checkpoint(eager=True)
+    total = per_article.agg(F.sum("handled")).first()[0] or 0
+    log.info("comments handled: %d in total over %d articles", total, per_article.count())
+    return per_article
 
 
 TOP_TOPICS_SQL = _with_current(f"""

@@ -150,11 +150,14 @@ current_comments AS (
   WHERE rn = 1
 )"""
 
-_TOKENS = f"""
+def token_sql(source: str) -> str:
+    """SQL CTEs tokenising ``source`` (columns id, sentiment, user_comment)
+    and matching the words against the vocabulary."""
+    return f"""
 tok AS (
   SELECT id, sentiment, list_filter(string_split(translate(lower(coalesce(user_comment, '')),
          {_FILTERS}, {_SPACES}), ' '), lambda w: w <> '') AS words
-  FROM current_comments
+  FROM {source}
 ), pieces AS (
   SELECT id, generate_subscripts(words, 1) AS pos, unnest(words) AS word FROM tok
 ), matched AS (
@@ -163,6 +166,9 @@ tok AS (
   FROM pieces p JOIN vocabulary v ON v.word = p.word
 )"""
 
+
+_TOKENS = token_sql("current_comments")
+
 ENCODE_COMMENT_TOKENS_SQL = f"""
 WITH {_CURRENT}, {_TOKENS},
 ids AS (SELECT id, list(token_id ORDER BY pos) AS token_ids FROM matched GROUP BY id)
@@ -180,7 +186,7 @@ SELECT id, list_concat(list_resize([]::INTEGER[], {MAXLEN} - len(token_ids), 0),
 FROM full_ids
 """
 
-_SCORES = f"""
+SCORING_SQL = _SCORES = f"""
 kept AS (
   SELECT m.id, sum(coalesce(w.w_negative, 0)) AS n, sum(coalesce(w.w_neutral, 0)) AS u,
          sum(coalesce(w.w_positive, 0)) AS p

@@ -485,3 +485,46 @@ def stream_harvest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run(sources.pages_stream(spark, data_dir), handler, join_path(root, "checkpoint"))
     return store.view().select(*columns)
+
+
+# --- the same final results in SQL ------------------------------------------------
+
+def _record_scoring_sql() -> str:
+    from kalam.plans.events import DECODE_COMMENT_EVENTS_SQL
+    from kalam.plans.model import SCORING_SQL, token_sql
+
+    def key(t: str) -> str:
+        return (f"{t}kafka_topic || '/' || CAST({t}partition AS VARCHAR) || '/' || "
+                f"CAST({t}\"offset\" AS VARCHAR)")
+
+    return f"""
+WITH decoded AS ({DECODE_COMMENT_EVENTS_SQL}),
+texts AS (SELECT {key("")} AS id, CAST(NULL AS VARCHAR) AS sentiment, user_comment
+          FROM decoded),
+{token_sql("texts")}, {SCORING_SQL},
+scored_records AS (
+  SELECT d.*, l.model AS sentiment FROM decoded d JOIN labelled l ON l.id = {key("d.")}
+)"""
+
+
+STREAM_SCORE_EVENTS_SQL = _record_scoring_sql() + """
+SELECT kafka_topic, partition, "offset", id, user_comment, topic, article_url, score, created_at,
+       sentiment
+FROM scored_records
+"""
+
+STREAM_INGEST_EVENTS_SQL = _record_scoring_sql() + """
+, both_sides AS (
+  SELECT id, article_title, article_url, user_comment, topic, CAST(score AS BIGINT) AS score,
+         created_at, sentiment, 1 AS side, timestamp AS ts, partition AS p, "offset" AS o
+  FROM scored_records WHERE id IS NOT NULL
+  UNION ALL
+  SELECT id, article_title, article_url, user_comment, topic, score, created_at, sentiment,
+         0, NULL, NULL, NULL FROM master_comments
+)
+SELECT id, article_title, article_url, user_comment, topic, score, created_at, sentiment
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY side DESC, ts DESC NULLS LAST,
+                                    p DESC NULLS LAST, o DESC NULLS LAST) AS rn
+      FROM both_sides)
+WHERE rn = 1
+"""

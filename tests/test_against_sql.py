@@ -48,6 +48,8 @@ CASES = [
     (streaming.stream_topic_summary, comments.TOPIC_SUMMARY_SQL),
     (streaming.stream_comments_per_article, comments.COMMENTS_PER_ARTICLE_SQL),
     (streaming.stream_dashboard_refresh, comments.TRENDING_TOPICS_SQL),
+    (streaming.stream_score_events, streaming.STREAM_SCORE_EVENTS_SQL),
+    (streaming.stream_ingest_events, streaming.STREAM_INGEST_EVENTS_SQL),
 ]
 
 
