@@ -51,14 +51,18 @@ def processed_form(comments: DataFrame, stored_at: dt.datetime) -> DataFrame:
         F.lit(stored_at).cast("timestamp").alias("stored_at"))
 
 
-def upsert_processed(target: DataFrame, log_batch: DataFrame,
-                     stored_at: dt.datetime) -> DataFrame:
-    """Upsert log rows into the processed table; untouched rows keep stored_at."""
+def upsert_processed(target: DataFrame, log_batch: DataFrame, stored_at: dt.datetime,
+                     batch_keys: list[str] = ("seq",)) -> DataFrame:
+    """Upsert batch rows into the processed table (the largest ``batch_keys``
+    per id wins); untouched rows keep their stored_at."""
+    keys = list(batch_keys)
     batch = log_batch.select(
-        "seq", "id", "article_title", "article_url", "user_comment", "topic",
-        F.col("score").cast("double").alias("score"), "created_at",
+        *keys, *[c for c in ("id", "article_title", "article_url", "user_comment", "topic")
+                 if c not in keys],
+        F.col("score").cast("double").alias("score"),
+        *[c for c in ("created_at",) if c not in keys],
         F.lit(stored_at).cast("timestamp").alias("stored_at"))
-    return upsert_by_id(target, batch, ["seq"], PROCESSED_COLUMNS)
+    return upsert_by_id(target, batch, keys, PROCESSED_COLUMNS)
 
 
 def key_conflicts(target: DataFrame, batch: DataFrame) -> DataFrame:

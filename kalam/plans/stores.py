@@ -81,11 +81,11 @@ class ProcessedTable:
         return self.table.read()
 
     def upsert(self, log_batch: DataFrame, stored_at: dt.datetime,
-               version: int | None = None) -> None:
+               version: int | None = None, batch_keys: list[str] = ("seq",)) -> None:
         found = self.table.versions()
         before = [v for v in found if version is None or v < version]
         target = self.table.read(before[-1]) if before else self.table.empty()
-        merged = stores.upsert_processed(target, log_batch, stored_at)
+        merged = stores.upsert_processed(target, log_batch, stored_at, batch_keys)
         self.table.write(merged, (found[-1] + 1 if found else 0) if version is None else version)
 
 

@@ -94,3 +94,17 @@ def test_refresh_merges_into_previous_snapshot(spark, scratch_dir):
     assert {r.created_at for r in written.collect()} == {dt.datetime(2025, 1, 1),
                                                         dt.datetime(2025, 3, 1, 10)}
     assert set(written.columns) == set(COMMENT_COLUMNS)
+
+
+def test_ingest_pages_upserts_the_labelled_harvest(spark, sf01, scratch_dir):
+    from kalam.plans.ingest import WINNER_KEYS, ingest_pages_to_master, labelled_harvest
+
+    root = os.path.join(scratch_dir, "ingest")
+    got = ingest_pages_to_master(spark, sf01, root)
+    again = ingest_pages_to_master(spark, sf01, root)
+    assert rows(got) == rows(again)
+    master = spark.read.parquet(os.path.join(sf01, "master_comments.parquet"))
+    batch = labelled_harvest(spark, sf01, os.path.join(scratch_dir, "harvest"))
+    want = stores.upsert_by_id(master, batch, WINNER_KEYS, COMMENT_COLUMNS)
+    assert rows(got) == rows(want)
+    assert got.groupBy("id").count().where("count > 1").count() == 0
