@@ -45,9 +45,12 @@ from kalam.streaming.state import ChangeLog, KeyedResult, VersionedAggregate
 
 log = logging.getLogger(__name__)
 
-# Default polling of the ingest jobs and refresh of the dashboard jobs.
+# Default polling of the ingest jobs and refresh of the dashboard jobs. Spark
+# checkpoints once per micro-batch, so the resumable ingest triggers every
+# 5 seconds to commit its progress at that interval.
 INGEST_TRIGGER = "20 seconds"
 DASHBOARD_TRIGGER = "5 seconds"
+CHECKPOINT_TRIGGER = "5 seconds"
 
 TOPIC_MEASURES = ["n", "score_sum", "score_n", "positive_count", "negative_count",
                   "neutral_count"]
@@ -243,6 +246,26 @@ def stream_sentiment_trend(spark: SparkSession, data_dir: str,
                                      "negative_count", "neutral_count")
 
 
+def start_stream_dashboard(spark: SparkSession, data_dir: str, root: str,
+                           trigger: str = DASHBOARD_TRIGGER):
+    """Start the live dashboard: after every batch (every ``trigger``), the
+    trending table and insights are republished under ``root/published``.
+    Restarting with the same ``root`` resumes from the checkpoint."""
+    base = read_table(spark, data_dir, "master_comments")
+    topic_table = VersionedAggregate(spark, join_path(root, "topics"), ["topic"],
+                                     TOPIC_MEASURES, "n")
+
+    def publish_batch(batch_id: int) -> None:
+        measures = topic_table.read()
+        payload = dash.dashboard_payload(trending_from_measures(measures),
+                                         insights_from_measures(measures))
+        payload.write.mode("overwrite").text(join_path(root, "published", f"b={batch_id}"))
+
+    job = LogViewJob(spark, root, base, [(topic_table, topic_contributions)], publish_batch)
+    return run(job.changes(sources.log_stream(spark, data_dir)), job.process,
+               join_path(root, "checkpoint"), trigger)
+
+
 def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live dashboard: republish trending and insights after every batch."""
     _, topic_table, _ = _log_job(spark, data_dir, "stream_dashboard", topic_agg=True,
@@ -372,6 +395,8 @@ def resume_stream_ingest(spark: SparkSession, data_dir: str, root: str | None =
     neither loses nor repeats records; the master store is returned.
     """
     root = root or work_dir(spark, "ingest_resumable")
+    # First run, stopped after what is available now; continuous deployments
+    # use trigger=CHECKPOINT_TRIGGER and are restarted the same way.
     start_stream_ingest(spark, data_dir, root, trigger=None, max_files=1)
     job, _ = start_stream_ingest(spark, data_dir, root, trigger=None)
     return job.view()
