@@ -90,3 +90,17 @@ def test_state_store_lookup_gives_the_same_trending(spark, data_root, scratch_di
     got = jobs.stream_trending_topics(spark, small, root=os.path.join(scratch_dir, "state"),
                                       lookup="state")
     assert rows(got) == rows(topics.trending_topics(cur))
+
+
+def test_continuous_dashboard_publishes_after_batches(spark, data_root, scratch_dir):
+    small = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch_dir, "live")
+    query = jobs.start_stream_dashboard(spark, small, root, trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    published = glob.glob(os.path.join(root, "published", "b=*", "*.txt"))
+    assert published
+    with open(sorted(published)[-1], encoding="utf-8") as fh:
+        assert fh.read().startswith('{"trending": [')
