@@ -24,14 +24,33 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters: many initial shuffle partitions that adaptive
+# execution coalesces to ~256 MB each, 256 MB file splits, skewed partitions
+# split at runtime, and RocksDB for streaming state.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "kalam",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with UTC time, adaptive execution and Arrow enabled."""
+                  extra: dict[str, str] | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Return a session with UTC time, adaptive execution and Arrow enabled.
+
+    ``cluster`` adds ``CLUSTER_CONF`` (sizing for large inputs).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
