@@ -77,3 +77,25 @@ def key_conflicts(target: DataFrame, batch: DataFrame) -> DataFrame:
     return (joined.select("id", F.coalesce(F.col("in_target"), F.lit(False)).alias("in_target"),
                           "batch_rows")
             .where(F.col("in_target") | (F.col("batch_rows") > 1)))
+
+
+def conform_columns(df: DataFrame, schema, fill_missing: bool = True) -> DataFrame:
+    """Keep ``schema``'s columns in its order; an absent column becomes ''
+    (text) or a typed null, or is an error when ``fill_missing`` is false.
+    Existing nulls stay null."""
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif not fill_missing:
+            raise ValueError(f"missing column {field.name}")
+        elif field.dataType.typeName() == "string":
+            cols.append(F.lit("").alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def print_result(df: DataFrame, rows: int = 1000) -> None:
+    """Print a (small) result table, untruncated."""
+    df.show(rows, truncate=False)

@@ -170,3 +170,12 @@ def key_by_article(log: DataFrame, partitions: int = 4) -> DataFrame:
         F.pmod(F.xxhash64("article_url"), F.lit(partitions)).cast("int").alias("partition"))
     return positions_in_groups(keyed, "partition", "seq", name="offset").select(
         "seq", "key", "partition", "offset")
+
+
+def publish_records(records: DataFrame, bootstrap_servers: str) -> None:
+    """Publish encoded records (kafka_topic, key, value) to Kafka.
+
+    Each record goes to its own topic. Needs the Spark Kafka connector.
+    """
+    (records.select(F.col("kafka_topic").alias("topic"), "key", "value")
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())

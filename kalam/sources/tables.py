@@ -44,3 +44,18 @@ def _stream_glob(data_dir: str, name: str) -> str:
     # folder and nothing else in data_dir.
     head, last = name[:-1], name[-1]
     return join_path(data_dir, f"{head}[{last}].parquet")
+
+
+def comments_from_records(spark: SparkSession, records: list, with_seq: bool = False,
+                          view_name: str | None = None) -> DataFrame:
+    """A typed comment table from in-memory records (tuples or dicts).
+
+    Uses the canonical schema (ids stay text) and, if ``view_name`` is given,
+    registers it as a temporary view, replacing any earlier one.
+    """
+    from kalam.schema import MASTER_SCHEMA, OBSERVATION_SCHEMA
+
+    df = spark.createDataFrame(records, OBSERVATION_SCHEMA if with_seq else MASTER_SCHEMA)
+    if view_name:
+        df.createOrReplaceTempView(view_name)
+    return df

@@ -108,3 +108,17 @@ def test_ingest_pages_upserts_the_labelled_harvest(spark, sf01, scratch_dir):
     want = stores.upsert_by_id(master, batch, WINNER_KEYS, COMMENT_COLUMNS)
     assert rows(got) == rows(want)
     assert got.groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_records_to_view_and_conformed_columns(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from kalam.sources.tables import comments_from_records
+
+    rec = [("007", "T", "u", None, "t", 3, ts("2025-03-01 10:00:00"), "positive")]
+    df = comments_from_records(spark, rec, view_name="fresh_comments")
+    assert spark.sql("SELECT id FROM fresh_comments").first().id == "007"
+    wanted = StructType([StructField("id", StringType()), StructField("comment", StringType()),
+                         StructField("likes", LongType())])
+    got = stores.conform_columns(df, wanted).first()
+    assert tuple(got) == ("007", "", None)
