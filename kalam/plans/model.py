@@ -110,18 +110,16 @@ def retrain_from_history(spark: SparkSession, data_dir: str,
     """Retrain from stored, labelled current comments; check on the curated
     held-out comments; save as the next model version."""
     from kalam.sources.store import VersionedTable
-    from kalam.schema import MASTER_SCHEMA
 
     root = models_root or join_path(work_dir(spark, "models"), "retrained")
-    versions = VersionedTable(spark, root, MASTER_SCHEMA)
-    version = (versions.latest_version() or 0) + 1
+    # Model versions: one folder per version, visible once committed.
+    registry = VersionedTable(spark, root, schema=None)
+    version = (registry.latest_version() or 0) + 1
     history = S.exact_labels(_current(spark, data_dir), "sentiment").select(
         F.coalesce(F.col("user_comment"), F.lit("")).alias("text"),
         F.col("sentiment").alias("label"))
-    model = train_and_save(spark, history, versions.path(version))
-    spark.createDataFrame([(version, None, None)],
-                          "version BIGINT, rows BIGINT, committed_at TIMESTAMP").write.mode(
-        "overwrite").parquet(join_path(root, "_commits", f"version={version}"))
+    model = train_and_save(spark, history, registry.path(version))
+    registry.commit(version)
     _, test = _split(spark, data_dir)
     return S.predict_labels(model, test).select("sample_id", "label", "predicted")
 

@@ -52,10 +52,14 @@ class MasterStore:
         Writes the merged store as ``version`` (default: the next one) and
         returns the number of batch rows handled.
         """
+        from pyspark.sql import Observation
+
         target = self.read() if version is None else self._before(version)
-        merged = stores.upsert_by_id(target, batch, batch_keys, MASTER_SCHEMA.fieldNames())
-        handled = batch.count()
+        seen = Observation("batch_rows")
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+        merged = stores.upsert_by_id(target, counted, batch_keys, MASTER_SCHEMA.fieldNames())
         self.table.write(merged, self.next_version() if version is None else version)
+        handled = int(seen.get.get("rows", 0))
         log.info("master store: %d batch rows handled", handled)
         return handled
 

@@ -24,7 +24,7 @@ _MARKER_SCHEMA = "version BIGINT, rows BIGINT, committed_at TIMESTAMP"
 class VersionedTable:
     """A table kept as immutable versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None,
                  fmt: str = "parquet", options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
@@ -76,8 +76,14 @@ class VersionedTable:
          .write.mode("overwrite").format(self.fmt).options(**self.options)
          .save(self.path(version)))
         rows = int(obs.get.get("rows", 0))
+        self.commit(version, rows)
+        return rows
+
+    def commit(self, version: int, rows: int | None = None) -> None:
+        """Mark ``version`` as complete; call after its data is fully written
+        (``write`` does this itself; use it for versions written otherwise,
+        such as saved models)."""
         marker = self.spark.createDataFrame(
             [(version, rows, dt.datetime.now(dt.timezone.utc))], _MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").parquet(
             join_path(self._commits(), f"version={version}"))
-        return rows

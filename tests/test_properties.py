@@ -67,3 +67,33 @@ def test_latest_view_matches_brute_force(spark, log_items, master_items, parts):
     # Label counts never exceed the mentions of a topic.
     for r in topics.trending_topics(got).collect():
         assert r.positive_count + r.negative_count + r.neutral_count <= r.times_mentioned
+
+
+WORDS = ["good", "news", "bad", "خبر"]
+ALPHABET = "abcdGOODnews خبرقءإ،؟!?,.;:-_'\"()\t\n 😂"
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=60)), max_size=12),
+       st.integers(1, 8))
+def test_tokens_match_python_and_padding_is_exact(spark, texts, maxlen):
+    from pyspark.sql import functions as F
+
+    from kalam.functions.text import TOKEN_FILTERS
+    from kalam.operators.sentiment import encode_tokens, pad_ids
+    from kalam.schema import VOCABULARY_SCHEMA
+
+    vocab = {w: i + 1 for i, w in enumerate(WORDS)}
+    comments = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)],
+                                     "id string, user_comment string")
+    enc = encode_tokens(comments, spark.createDataFrame(list(vocab.items()), VOCABULARY_SCHEMA))
+    got = {int(r.id): (r.token_ids, r.padded) for r in
+           enc.withColumn("padded", pad_ids(F.col("token_ids"), maxlen)).collect()}
+    table = str.maketrans({c: " " for c in TOKEN_FILTERS})
+    for i, text in enumerate(texts):
+        pieces = [w for w in (text or "").lower().translate(table).split(" ") if w]
+        ids = [vocab[w] for w in pieces if w in vocab]
+        padded = ids[-maxlen:] if len(ids) >= maxlen else [0] * (maxlen - len(ids)) + ids
+        assert got[i] == (ids, padded)
+        assert len(got[i][1]) == maxlen
