@@ -104,3 +104,31 @@ def test_continuous_dashboard_publishes_after_batches(spark, data_root, scratch_
     assert published
     with open(sorted(published)[-1], encoding="utf-8") as fh:
         assert fh.read().startswith('{"trending": [')
+
+
+def test_harvested_pages_stream_equals_latest_extraction(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from kalam.plans.scrape import extract_page_comments
+
+    got = jobs.stream_harvest_pages(spark, sf01)
+    rows_ = extract_page_comments(spark, sf01)
+    want = latest.latest_per_key(rows_, ["id"], [F.col("created_at").desc(),
+                                                 F.col("fetch_id").desc(),
+                                                 F.col("position").desc()])
+    cols = ["id", "fetch_id", "position", "user_comment", "topic", "article_url", "score",
+            "created_at"]
+    assert rows(got.select(*cols)) == rows(want.select(*cols))
+
+
+def test_fan_out_processed_table_equals_batch_upsert(spark, split_dir):
+    import datetime as dt
+
+    got = jobs.stream_fan_out_stores(spark, split_dir)
+    master = read_table(spark, split_dir, "master_comments")
+    start = stores.processed_form(master, dt.datetime(2000, 1, 1))
+    want = stores.upsert_processed(start, read_table(spark, split_dir, "comment_log"),
+                                   dt.datetime(2000, 1, 1))
+    cols = [c for c in want.columns if c != "stored_at"]
+    assert rows(got.select(*cols)) == rows(want.select(*cols))
+    assert got.groupBy("id").count().where("count > 1").count() == 0
