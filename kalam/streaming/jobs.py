@@ -162,8 +162,7 @@ class LogViewJob:
             return latest_state.latest_version_changes(observations, self.base)
         return observations
 
-    def _scan_changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = latest_per_key(batch.dropDuplicates(["seq"]), ["id"], [F.col("seq").desc()])
+    def _scan_changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
         old = self.store.view(before=batch_id, keys=rows.select("id"))
         old = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
         joined = rows.join(old, rows["id"] == old["old_id"], "left")
@@ -175,16 +174,26 @@ class LogViewJob:
             *[F.col(f"old_{c}") for c in values])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = (batch if self.lookup == "state"
-                   else self._scan_changes(batch, batch_id)).persist()
+        cached = []
         try:
+            if self.lookup == "state":
+                changes = batch.persist()
+            else:
+                # The batch's latest row per id is read three times (bucket
+                # list, lookup, join), so it is kept for the batch.
+                rows = latest_per_key(batch.dropDuplicates(["seq"]), ["id"],
+                                      [F.col("seq").desc()]).persist()
+                cached.append(rows)
+                changes = self._scan_changes(rows, batch_id).persist()
+            cached.append(changes)
             self.store.write(batch_id, latest_state.new_rows(changes))
             superseded = latest_state.old_rows(changes)
             new = latest_state.new_rows(changes).select(*COMMENT_COLUMNS)
             for agg, contrib in self.aggregates:
                 agg.apply(batch_id, contrib(superseded, -1).unionByName(contrib(new, 1)))
         finally:
-            changes.unpersist()
+            for df in cached:
+                df.unpersist()
         if self.after_batch:
             self.after_batch(batch_id)
 

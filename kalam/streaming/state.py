@@ -5,9 +5,11 @@ every write here is keyed by batch id and replaces that batch's earlier
 attempt, and a batch becomes visible only once its commit marker is written.
 
 - ``ChangeLog``: a keyed document store kept as a base table plus one change
-  partition per batch. Its view holds, per key, the change with the largest
-  ordering columns (base rows lose to any change), so the result does not
-  depend on how records were cut into batches.
+  partition per batch, both bucketed by a hash of the key (the base is
+  copied into that layout once). Its view holds, per key, the change with
+  the largest ordering columns (base rows lose to any change), so the result
+  does not depend on how records were cut into batches; a lookup for a
+  batch's keys reads only the buckets they hash to.
 - ``VersionedAggregate``: a small table of additive measures per group,
   rewritten per batch from the previous version plus signed deltas.
 - ``KeyedResult``: a result table merged per batch with the groups a
@@ -49,7 +51,7 @@ class ChangeLog:
 
     def __init__(self, spark: SparkSession, root: str, columns: list[str], order: list[str],
                  key: str = "id", base: DataFrame | None = None,
-                 schema: StructType | None = None, buckets: int = 64):
+                 schema: StructType | None = None, buckets: int = 16):
         self.spark = spark
         self.buckets = buckets
         self.schema = schema
@@ -63,14 +65,32 @@ class ChangeLog:
     def _changes_path(self) -> str:
         return join_path(self.root, "changes")
 
+    def _seeded_base(self) -> DataFrame | None:
+        """The base documents, stored once in the store's bucketed layout.
+
+        The first call writes the base partitioned by key bucket (and marks
+        it done); later lookups read only the buckets their keys touch.
+        """
+        if self.base is None:
+            return None
+        seeded = join_path(self.root, "base")
+        marks = _Commits(self.spark, seeded)
+        if not marks.committed():
+            (self.base.select(*self.columns).withColumn("_bucket", self._bucket())
+             .write.mode("overwrite").partitionBy("_bucket").parquet(seeded))
+            marks.mark(0)
+        return self.spark.read.parquet(seeded)
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` (columns plus ordering columns) as this batch's
         changes, partitioned by a hash bucket of the key."""
+        # One task per bucket, so a batch adds one file per touched bucket.
         (rows.select(*self.columns, *[c for c in self.order if c not in self.columns])
          .withColumn("_bucket", self._bucket())
+         .repartition("_bucket")
          .write.mode("overwrite").partitionBy("_bucket")
          .parquet(join_path(self._changes_path(), f"batch={batch_id}")))
         self.commits.mark(batch_id)
@@ -92,17 +112,21 @@ class ChangeLog:
         """The latest document per key; ``keys`` (one column, the key)
         restricts the read to those keys, ``before`` to earlier batches."""
         order_cols = [c for c in self.order if c not in self.columns]
+        touched = self.touched_buckets(keys) if keys is not None else None
         parts = []
-        if self.base is not None:
-            base = self.base.select(*self.columns)
+        base = self._seeded_base()
+        if base is not None:
+            if touched is not None:
+                # Partition pruning: read only the buckets these keys hash to.
+                base = base.where(F.col("_bucket").isin(touched))
+            base = base.select(*self.columns)
             for c in order_cols:
                 base = base.withColumn(c, F.lit(None))
             parts.append(base.withColumn("_side", F.lit(0)))
         changes = self.changes(before)
         if changes is not None:
-            if keys is not None:
-                # Partition pruning: read only the buckets these keys hash to.
-                changes = changes.where(F.col("_bucket").isin(self.touched_buckets(keys)))
+            if touched is not None:
+                changes = changes.where(F.col("_bucket").isin(touched))
             parts.append(changes.select(*self.columns, *order_cols).withColumn("_side", F.lit(1)))
         if not parts:
             return self.spark.createDataFrame([], self._empty_schema())
