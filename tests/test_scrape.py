@@ -155,3 +155,32 @@ def test_latest_page_and_coverage(spark):
     assert len(harvested) == 4
     assert {r.article_title for r in harvested} == {"Budget “vote”"}
     assert {r.created_at for r in harvested} == {dt.datetime(2025, 3, 1, 11, 0)}
+
+
+def test_growth_presence_and_articles_with_comments(spark):
+    def page(n):
+        items = "".join(f'<li class="comment" id="comment-{i}"><div class="comment-text">c{i}</div>'
+                        f'<span class="comment-recat-number">{i}</span></li>' for i in range(n))
+        return f'<ul class="comment-list">{items}</ul>'
+
+    url = "https://news.example/1.html"
+    df = pages(spark, [
+        (1, url, "2025-03-01 10:00:00", 200, page(2)),
+        (2, url, "2025-03-01 11:00:00", 200, page(5)),
+        (3, url, "2025-03-01 11:00:00", 200, page(4)),
+        (4, url, "2025-03-01 12:00:00", 503, None),
+        (5, "https://news.example/2.html", "2025-03-01 10:00:00", 200, "<p>closed</p>"),
+    ])
+    parsed = page_src.parse_pages(spark, page_src.successful_fetches(df))
+    growth = {r.fetch_id: (r.fetch_index, r.comments, r.score_total, r.new_comments)
+              for r in hv.article_comment_growth(parsed).collect()}
+    assert growth == {1: (1, 2, 1, 2), 2: (2, 5, 10, 3), 3: (3, 4, 6, -1), 5: (1, 0, 0, 0)}
+
+    later = FEED.replace("Budget", "Budget update")
+    entries = feed_src.feed_entries(feed_src.parse_polls(polls(spark, [FEED, later, FEED])))
+    presence = {r.link: (r.polls, r.latest_title) for r in hv.feed_articles(entries).collect()}
+    assert presence["https://news.example/1.html"] == (3, "Budget “vote”")
+    assert presence["https://news.example/3.html"] == (3, None)
+
+    with_comments = hv.articles_with_comments(spark, hv.feed_articles(entries), df).collect()
+    assert [(r.article_url, r.comments) for r in with_comments] == [(url, 4)]
