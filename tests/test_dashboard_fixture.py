@@ -136,3 +136,24 @@ def test_localized_labels(spark):
     df = spark.createDataFrame([(" Neutral",), ("POSITIVE",), ("mixed",), (None,)], "s string")
     got = [r.l for r in df.select(localize_label(F.col("s")).alias("l")).collect()]
     assert got == [" محايد", "إيجابي", "mixed", None]
+
+
+def test_time_window_parameters(spark):
+    from helpers import ts
+
+    rows = [(1, "a", "t", 1, "2024-11-25 08:00:00", "positive"),
+            (2, "b", "t", 2, "2024-11-26 09:00:00", "negative"),
+            (3, "c", "u", 3, "2024-11-26 13:00:00", "neutral"),
+            (4, "a", "u", 4, "2024-11-26 14:00:00", "positive")]
+    cur = latest.current_comments(observations(spark, rows), empty_master(spark))
+    # Only versions current at the end count: id a moved to topic u.
+    last = {r.topic: r.times_mentioned for r in
+            topics.trending_last_24h(cur, ts("2024-11-26 12:00:00")).collect()}
+    assert last == {"t": 1}
+    default = {r.topic: r.times_mentioned for r in topics.trending_last_24h(cur).collect()}
+    assert default == {"t": 1, "u": 2}
+    halves = {(str(r.window_start), r.topic): r.comments
+              for r in topics.sentiment_trend(cur, "12 hours").collect()}
+    assert halves == {("2024-11-26 00:00:00", "t"): 1, ("2024-11-26 12:00:00", "u"): 2}
+    top = dash.top_topics_sentiment(topics.trending_topics(cur), k=1).collect()
+    assert [(r.rank, r.topic) for r in top] == [(1, "u")]
