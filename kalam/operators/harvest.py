@@ -45,7 +45,10 @@ def latest_fetch_ids(pages: DataFrame) -> DataFrame:
 def select_fetches(pages: DataFrame, fetch_ids: DataFrame) -> DataFrame:
     """Pages whose fetch_id is in ``fetch_ids``, without shuffling the pages
     when the id list is small enough to broadcast."""
-    ids = fetch_ids.select("fetch_id")
+    # The ids are written once (a narrow column), so the size check and the
+    # join read the same rows without computing them twice.
+    checkpoint_root(fetch_ids.sparkSession)
+    ids = fetch_ids.select("fetch_id").checkpoint(eager=True)
     if ids.count() <= BROADCAST_ID_LIMIT:
         ids = F.broadcast(ids)
     return pages.join(ids, "fetch_id", "left_semi")

@@ -96,7 +96,7 @@ def parse_pages(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     When the input has fewer partitions than the cluster has cores, it is
     spread out first so the Python parse runs on every core.
     """
-    cols = fetches.select("fetch_id", "url", "fetched_at", "html")
+    cols = fetches.where(F.col("html").isNotNull()).select("fetch_id", "url", "fetched_at", "html")
     cores = spark.sparkContext.defaultParallelism
     if cols.rdd.getNumPartitions() < cores:
         cols = cols.repartition(cores, "fetch_id")
