@@ -108,13 +108,21 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int
 
 def window_hashes(units: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` consecutive values; the last ``size - 1`` places have none."""
-    count = len(units) - size + 1
-    if count <= 0:
+    if len(units) < size:
         return np.zeros(0, np.uint64)
-    out = np.zeros(count, np.uint64)
-    for k in range(size):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + units[k:k + count]
-    return mix(out)
+    # Runs of doubling lengths are put together; a longer run's hash follows from its halves.
+    base, block, length = 0x9E3779B97F4A7C15, units, 1
+    out, done = np.zeros(len(units) + 1, np.uint64), 0
+    while True:
+        power = np.uint64(pow(base, length, 1 << 64))
+        if size & length:
+            most = len(units) - done - length + 1
+            out = out[:most] * power + block[done:done + most]
+            done += length
+        if done == size:
+            return mix(out)
+        block = block[:len(block) - length] * power + block[length:]
+        length *= 2
 
 
 def window_places(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
