@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kalam.llm import bpe, mixing, quality, surrogates
+from kalam.llm import bpe, mixing, near_copies, quality, surrogates
 from kalam.llm.tables import read, saved
 
 
@@ -18,6 +18,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.good_documents(docs)
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of every group of near copies."""
+    return near_copies.unique_documents(docs)
+
+
 def hide_persons(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data."""
     return surrogates.with_surrogates(docs).drop("n_replaced")
@@ -36,6 +41,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good),
+    ("near copies", drop_copies),
     ("personal data", hide_persons),
     ("source mix", mix_sources),
     ("token ids", encode),
