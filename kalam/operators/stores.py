@@ -94,8 +94,3 @@ def conform_columns(df: DataFrame, schema, fill_missing: bool = True) -> DataFra
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def print_result(df: DataFrame, rows: int = 1000) -> None:
-    """Print a (small) result table, untruncated."""
-    df.show(rows, truncate=False)

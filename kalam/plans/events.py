@@ -15,7 +15,11 @@ from kalam.sources.tables import read_table
 
 def decode_comment_events(spark: SparkSession, data_dir: str,
                           prefix: str = ev.DEFAULT_PREFIX) -> DataFrame:
-    """Typed comment records of every topic with the prefix; replays kept."""
+    """Typed comment records of every topic with the prefix; replays kept.
+
+    Records that can't be decoded are written to a quarantine table.
+    """
+    rejected_comment_events(spark, data_dir, prefix).write.parquet(work_dir(spark, "event_quarantine"))
     return ev.decode_records(read_table(spark, data_dir, "comment_events"), prefix)
 
 

@@ -235,8 +235,3 @@ SELECT word, CAST(row_number() OVER (ORDER BY word_count DESC, sample_id, pos) A
        word_count
 FROM firsts WHERE rn = 1
 """
-
-EVALUATE_SUPPORT_SQL = """
-SELECT label, count(*) AS support FROM training_comments
-WHERE label IN ('negative', 'neutral', 'positive') AND sample_id % 5 = 0 GROUP BY label
-"""

@@ -30,7 +30,11 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per item of every well-formed stored feed poll."""
+    """One row per item of every well-formed stored feed poll.
+
+    Polls without a readable body are written to a quarantine table.
+    """
+    rejected_feed_polls(spark, data_dir).write.parquet(work_dir(spark, "feed_quarantine"))
     return _entries(spark, data_dir)
 
 

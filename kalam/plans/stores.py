@@ -150,8 +150,8 @@ def insert_processed_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     if checked.isEmpty():
         target = table.read()
         appended = target.unionByName(stores.processed_form(batch, now_utc()))
-        rows = table.table.write(appended, (table.table.latest_version() or 0) + 1)
-        log.info("processed table: %d rows inserted", rows)
+        table.table.write(appended, (table.table.latest_version() or 0) + 1)
+        log.info("processed table: %d rows inserted", batch.count())
     return checked
 
 

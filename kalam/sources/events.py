@@ -18,7 +18,7 @@ from kalam.operators.sequence import positions_in_groups
 DEFAULT_PREFIX = "news.comments."
 TEXT_FIELDS = ["id", "user_comment", "topic", "article_title", "article_url"]
 # Accepted created_at forms: date, space or T, time, optional fraction, optional Z.
-CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+CREATED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 DECODED_COLUMNS = ["kafka_topic", "partition", "offset", "timestamp", "id", "user_comment",
@@ -37,7 +37,8 @@ def _field_type(v: Column, name: str) -> Column:
 
 def _parse_created_at(text: Column) -> Column:
     # Interpret as UTC whatever the session time zone: make the zone explicit.
-    zoned = F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))
+    # Timestamps hold microseconds; further digits are cut.
+    zoned = F.concat(F.regexp_replace(F.regexp_replace(text, "Z$", ""), r"(\.\d{6})\d+$", "$1"), F.lit("Z"))
     return F.try_to_timestamp(F.regexp_replace(zoned, " ", "T"))
 
 
@@ -50,7 +51,13 @@ def typed_records(records: DataFrame) -> DataFrame:
     v = F.col("_v")
     staged = records.select(
         F.col("topic").alias("kafka_topic"), "partition", "offset", "timestamp", "value",
-        F.try_parse_json(F.col("value")).alias("_v"))
+        F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"end"]'))).alias("_list"))
+    # The parser stops after one JSON value and ignores what follows. Within a
+    # list that ends in a known text, only a single value gives two elements.
+    w = F.col("_list")
+    single = ((F.variant_get(w, "$[1]", "string") == "end")
+              & F.variant_get(w, "$[2]", "variant").isNull())
+    staged = staged.withColumn("_v", F.when(single, F.variant_get(w, "$[0]", "variant"))).drop("_list")
     typed = staged.select(
         "*", F.schema_of_variant(v).alias("_doc"),
         *[_field_type(v, f).alias(f"_t_{f}") for f in TEXT_FIELDS + ["score", "created_at"]],

@@ -53,7 +53,7 @@ def rss_items(body: str) -> list[dict]:
 
     Raises ``ET.ParseError`` when the body is not well-formed.
     """
-    root = ET.fromstring(body.encode("utf-8"))
+    root = ET.fromstring(body)
     channel = root if root.tag == "channel" else root.find("channel")
     if channel is None:
         return []
@@ -71,7 +71,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 errors.append(None)
             except ET.ParseError as exc:
                 items.append([])
-                errors.append(f"malformed xml: {exc}"[:500])
+                errors.append(f"malformed xml: {exc}")
         yield pa.RecordBatch.from_arrays(
             [batch.column("poll_id"), batch.column("polled_at"),
              pa.array(errors, pa.string()), pa.array(items, _ARROW_ITEMS)],

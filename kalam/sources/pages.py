@@ -81,7 +81,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             except Exception as exc:  # one bad page must not fail the batch
                 topics.append("unknown")
                 comments.append([])
-                errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                errors.append(f"{type(exc).__name__}: {exc}")
         yield pa.RecordBatch.from_arrays(
             [batch.column("fetch_id"), batch.column("url"), batch.column("fetched_at"),
              pa.array(topics, pa.string()), pa.array(errors, pa.string()),

@@ -71,7 +71,9 @@ def load_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot at ``path``, or an empty typed table when there is none."""
     try:
         return read_csv(spark, path, SNAPSHOT_SCHEMA)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
 
 

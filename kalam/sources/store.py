@@ -42,7 +42,9 @@ class VersionedTable:
         """Committed versions, ascending (one small marker row per version)."""
         try:
             markers = self.spark.read.schema(_MARKER_SCHEMA).parquet(self._commits())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(r.version for r in markers.select("version").distinct().collect())
 

@@ -34,7 +34,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (reader.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
             .parquet(_stream_glob(data_dir, name)))
 
 

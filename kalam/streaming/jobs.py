@@ -45,10 +45,6 @@ from kalam.streaming.state import ChangeLog, KeyedResult, VersionedAggregate
 
 log = logging.getLogger(__name__)
 
-# Default polling of the ingest jobs and refresh of the dashboard jobs. Spark
-# checkpoints once per micro-batch, so the resumable ingest triggers every
-# 5 seconds to commit its progress at that interval.
-INGEST_TRIGGER = "20 seconds"
 DASHBOARD_TRIGGER = "5 seconds"
 CHECKPOINT_TRIGGER = "5 seconds"
 
@@ -372,7 +368,7 @@ class IngestJob:
 
 
 def start_stream_ingest(spark: SparkSession, data_dir: str, root: str,
-                        records: DataFrame | None = None, trigger: str | None = INGEST_TRIGGER,
+                        records: DataFrame | None = None, trigger: str | None = CHECKPOINT_TRIGGER,
                         max_files: int | None = None):
     """Start (or resume, with the same ``root``) the ingest of comment records.
 
@@ -404,9 +400,10 @@ def resume_stream_ingest(spark: SparkSession, data_dir: str, root: str | None =
     neither loses nor repeats records; the master store is returned.
     """
     root = root or work_dir(spark, "ingest_resumable")
-    # First run, stopped after what is available now; continuous deployments
-    # use trigger=CHECKPOINT_TRIGGER and are restarted the same way.
-    start_stream_ingest(spark, data_dir, root, trigger=None, max_files=1)
+    _, query = start_stream_ingest(spark, data_dir, root, max_files=1)
+    while query.isActive and not query.recentProgress:
+        query.awaitTermination(1)
+    query.stop()
     job, _ = start_stream_ingest(spark, data_dir, root, trigger=None)
     return job.view()
 

@@ -41,7 +41,9 @@ class _Commits:
     def committed(self) -> list[int]:
         try:
             rows = self.spark.read.schema(_MARKER).parquet(self.root).select("batch").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(r.batch for r in rows)
 

@@ -83,3 +83,17 @@ def test_replay_audit(spark):
     assert len(got) == 1 and got[0].deliveries == 2 and got[0].first_offset == 0
     assert json.loads(got[0].value) == {"id": "1"}
     assert Counter(r.value for r in df.collect())['{"id":"1"}'] == 2
+
+
+def test_only_a_single_json_object_and_a_whole_time_are_accepted(spark):
+    # Made-up records for the test, most of them deliberately malformed.
+    values = ['{"id":"1"}', '{"id":"1"} trailing', '{"id":"2"}{"id":"3"}', '{"id":"4"}, {"id":"5"}', '{"id":"6"}]',
+              '{"created_at":"2025-03-01 10:00:00\\n"}', '{"created_at":"2025-03-01 10:00:00.1234567891"}']
+    from datetime import datetime
+
+    from kalam.sources import events
+
+    records = spark.createDataFrame([("news.comments.a", 0, i, datetime(2025, 3, 1), None, value) for i, value in enumerate(values)],
+                                    "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    assert {row.offset for row in events.decode_records(records).collect()} == {0, 6}
+    assert {row.offset for row in events.rejected_records(records).collect()} == {1, 2, 3, 4, 5}

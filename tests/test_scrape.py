@@ -184,3 +184,11 @@ def test_growth_presence_and_articles_with_comments(spark):
 
     with_comments = hv.articles_with_comments(spark, hv.feed_articles(entries), df).collect()
     assert [(r.article_url, r.comments) for r in with_comments] == [(url, 4)]
+
+
+def test_feed_with_a_declared_encoding_keeps_its_titles():
+    from kalam.sources.feed import rss_items
+
+    for name in ("windows-1256", "no-such-encoding"):
+        body = f'<?xml version="1.0" encoding="{name}"?><rss><channel><item><title>خبر</title></item></channel></rss>'
+        assert rss_items(body)[0]["raw_title"] == "خبر"
