@@ -12,7 +12,9 @@ Groups of copies may be huge, so pairs are never listed within a group. Texts
 of equal sets are one class from the start. Each class meets a few others of its
 band buckets, and the most similar are compared, until this hardly finds new
 links. Only those that then stay apart are compared with everyone in their
-buckets, and only across components.
+buckets, and only across components. There a second bitmap, the parity of the
+full set, comes first: each one in the XOR of two stands for at least one shingle
+that only one text has, so too many of them prove that the texts aren't linked.
 
 Nulls and odd rows: a text without words has no shingles and is linked with
 nothing. A text of one or two words is a single shingle. Rows that repeat an id
@@ -39,7 +41,7 @@ SKETCH_WORDS = 16
 # in more than 68 with a chance below one in a million.
 MOST_DIFFERENT = 2 * 68
 MEETINGS, COMPARED = 4, 3
-FEATURES = "n_shingles long, one long, two long, bands array<long>, sketch array<long>"
+FEATURES = "n_shingles long, one long, two long, bands array<long>, sketch array<long>, parity array<long>"
 
 
 def shingles(data: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +61,8 @@ def shingles(data: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def set_features(column: pa.Array) -> pa.Array:
-    """Size, identity, band keys and odd sketch of every text's set."""
-    count, one, two, bands, sketches = [], [], [], [], []
+    """Size, identity, band keys, odd sketch and parity of every text's set."""
+    count, one, two, bands, sketches, parities = [], [], [], [], [], []
     for _, data, text in text_slices(column):
         values, first = shingles(data, text)
         size = np.diff(first)
@@ -82,7 +84,12 @@ def set_features(column: pa.Array) -> pa.Array:
         sketch = np.zeros((len(size), SKETCH_WORDS), np.uint64)
         for i in range(BANDS * ROWS):
             np.bitwise_xor.at(sketch, (np.arange(len(size)), (bit[:, i] >> np.uint64(6)).astype(int)), np.uint64(1) << (bit[:, i] & np.uint64(63)))
+        parity = np.zeros(len(size) * SKETCH_WORDS, np.uint64)
+        turned = mix(values) % np.uint64(64 * SKETCH_WORDS)
+        np.bitwise_xor.at(parity, np.repeat(np.arange(len(size)) * SKETCH_WORDS, size) + (turned >> np.uint64(6)).astype(int),
+                          np.uint64(1) << (turned & np.uint64(63)))
         count.append(size)
+        parities.append(parity)
         one.append(total[0])
         two.append(total[1])
         bands.append(keys)
@@ -95,8 +102,8 @@ def set_features(column: pa.Array) -> pa.Array:
         flat = longs(parts)
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, width), pa.int32()), pa.array(flat))
     return pa.StructArray.from_arrays(
-        [pa.array(longs(count)), pa.array(longs(one)), pa.array(longs(two)), lists(bands, BANDS), lists(sketches, SKETCH_WORDS)],
-        names=["n_shingles", "one", "two", "bands", "sketch"])
+        [pa.array(longs(count)), pa.array(longs(one)), pa.array(longs(two)), lists(bands, BANDS), lists(sketches, SKETCH_WORDS),
+         lists(parities, SKETCH_WORDS)], names=["n_shingles", "one", "two", "bands", "sketch", "parity"])
 
 
 def linked(left: pa.Array, right: pa.Array, percent: int = PERCENT) -> np.ndarray:
@@ -132,8 +139,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                  .select("doc_id", "text_key", "f.*"), "copies-features")
     # A class is known by its smallest document.
     classes = saved(rows.filter("n_shingles > 0").groupBy(*same_set).agg(
-        F.min(F.struct("doc_id", "text_key")).alias("least"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch"))
-        .select(*same_set, F.col("least.doc_id").alias("class"), F.col("least.text_key").alias("text_key"), "bands", "sketch"), "copies-classes")
+        F.min(F.struct("doc_id", "text_key")).alias("least"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch"), F.min("parity").alias("parity"))
+        .select(*same_set, F.col("least.doc_id").alias("class"), F.col("least.text_key").alias("text_key"), "bands", "sketch", "parity"), "copies-classes")
     bands = classes.select("class", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     places = saved(bands.join(shared, "band").join(classes.select("class", "sketch", F.col("n_shingles").alias("size")), "class"), "copies-bands")
@@ -155,7 +162,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         mixed = member.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).filter("main < last")
         return saved(member.join(mixed.drop("last"), "band"), "copies-apart")
 
-    different = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    def ones(x, y):
+        return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+
+    different = ones("x", "y")
     # Sets of too different sizes can't be similar enough.
     possible = ((different <= MOST_DIFFERENT) & (100 * F.col("size") >= PERCENT * F.col("its_size"))
                 & (100 * F.col("its_size") >= PERCENT * F.col("size")))
@@ -183,11 +193,13 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
             break
         turn += 1
 
-    member = open_buckets()
+    member = open_buckets().join(classes.select("class", "parity"), "class")
+    close = (100 + PERCENT) * ones("v", "w") <= (100 - PERCENT) * (F.col("size") + F.col("its_size"))
     # Whoever is still apart is compared with all similar ones of other components.
-    apart = member.filter("component <> main").select("band", F.col("class").alias("p"), F.col("sketch").alias("x"), "size", F.col("component").alias("own"))
-    rest = (apart.join(member.select("band", F.col("class").alias("q"), F.col("sketch").alias("y"), F.col("size").alias("its_size"), "component"), "band")
-            .filter((F.col("own") != F.col("component")) & possible)
+    apart = member.filter("component <> main").select("band", F.col("class").alias("p"), F.col("sketch").alias("x"), F.col("parity").alias("v"),
+                                                         "size", F.col("component").alias("own"))
+    rest = (apart.join(member.select("band", F.col("class").alias("q"), F.col("sketch").alias("y"), F.col("parity").alias("w"), F.col("size").alias("its_size"), "component"), "band")
+            .filter((F.col("own") != F.col("component")) & possible & close)
             .select(F.greatest("p", "q").alias("a"), F.least("p", "q").alias("b")).distinct())
     rest = saved(rest.join(tested, ["a", "b"], "left_anti"), "copies-rest")
     if not rest.isEmpty():
