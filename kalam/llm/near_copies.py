@@ -187,8 +187,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         tested = tested.unionByName(pairs)
         found = new.count()
         if found:
-            links = links.unionByName(new)
-            groups = saved(components(links), "copies-groups")
+            groups = saved(components(links.unionByName(new)), "copies-groups")
+            # Stars say the same as the links they come from, in fewer steps.
+            links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         if 20 * found <= pairs.count():
             break
         turn += 1
