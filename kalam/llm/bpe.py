@@ -6,7 +6,7 @@ may be cut between them for certain. The fragments are encoded independently
 and their ids concatenated; the result is that of the whole word. Fragments are
 short and recur far more often than words, so most come from a lookup.
 
-The tokenizer file is read by Spark on the cluster and handed to the tasks; it
+The tokenizer file is read once where the job starts and handed to the tasks; it
 is a few megabytes whatever the corpus. Its normalizer and pre-tokenizer split
 a text exactly as the tokenizers library does.
 
