@@ -61,9 +61,9 @@ def before(classes: np.ndarray, size: np.ndarray, end: int) -> np.ndarray:
     return out
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(of_count: dict[int, int]) -> np.ndarray:
     """Good-Turing factors for counts up to ``DISCOUNTED``, from how many items have each count."""
-    n = np.array([np.sum(counts == r) for r in range(1, DISCOUNTED + 2)], float)
+    n = np.array([of_count.get(r, 0) for r in range(1, DISCOUNTED + 2)], float)
     r = np.arange(1, DISCOUNTED + 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         common = (DISCOUNTED + 1) * n[-1] / n[0]
@@ -81,7 +81,7 @@ def katz(pairs: np.ndarray) -> np.ndarray:
     lower = single / single.sum()
     total = pairs.sum(axis=1, keepdims=True)
     seen = pairs > 0
-    upper = discounted(pairs, discounts(pairs[seen])) / np.maximum(total, 1)
+    upper = discounted(pairs, discounts(dict(zip(*np.unique(pairs[seen], return_counts=True))))) / np.maximum(total, 1)
     left, open_ = 1 - upper.sum(axis=1), 1 - (lower * seen).sum(axis=1)
     full = seen.all(axis=1)
     left = np.maximum(left, 1 / (total[:, 0] + 1))  # something is left even if no count was low
@@ -126,7 +126,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     rare = words.join(F.broadcast(spark.createDataFrame([(int(x),) for x in frequent.view(np.int64)], "word long")), "word", "left_anti")
     of_count = {r["n"]: r["kinds"] for r in rare.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("kinds")).collect()}
     mass = float(rare.agg(F.sum("n")).first()[0] or 0)
-    factor = discounts(np.repeat(list(of_count) or [0], [min(n, 10**7) for n in of_count.values()] or [1]))
+    factor = discounts(of_count)
     freed = sum((1 - factor[r - 1]) * r * of_count.get(r, 0) for r in range(1, DISCOUNTED + 1))
     # So many words are still unseen, by the numbers of words seen once and twice.
     unseen = max(of_count.get(1, 0) ** 2 / (2 * max(of_count.get(2, 0), 1)), 1.0)

@@ -128,6 +128,12 @@ def test_backoff_probabilities_sum_to_one_and_beat_single_words(spark):
     assert scores and sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_discounts_depend_on_ratios_alone():
+    kinds = {1: 600, 2: 200, 3: 100, 4: 60, 5: 40, 6: 28}
+    large = language_model.discounts({r: n * 10**6 for r, n in kinds.items()})
+    assert large == pytest.approx(language_model.discounts(kinds)) and large[0] == pytest.approx((2 / 3 - 0.28) / 0.72)
+
+
 def test_near_copies_equal_brute_force(spark):
     base = prose(7, 120).split()
     texts = [None, "", "one", "One", *[" ".join(base[:i] + ["new"] + base[i + 1:]) for i in range(0, 120, 6)], prose(8, 50)]
