@@ -5,12 +5,10 @@ discounted by Good-Turing, and what this frees goes to the pairs never seen, in
 proportion to how frequent their second word is. The backoff weights are exact:
 after every word the probabilities sum to one.
 
-The ``CLASSES - 1`` most frequent words are told apart in pairs; all others form
-one class, within which a word has its own discounted share. So the pair table
-has at most ``CLASSES`` squared rows and can go to all tasks, however large the
-corpus. Word counts have no such bound. The table's head, words that make up at
-least one in ``HEAD`` tokens, goes to the tasks as well; the remaining words of
-each document are joined with the full table.
+All pairs of all words count. Their counts, the discounted probabilities and the
+backoff weights are tables that stay partitioned, and the distinct pairs of each
+text are joined with them. So only a few sums reach the driver, and frequent
+words and pairs are left to Spark's splitting of skewed joins.
 
 Nulls and odd rows: a null or empty text is only its end. Rows that repeat an id
 are told apart by their texts. Without any training text all words are unknown.
@@ -19,6 +17,7 @@ are told apart by their texts. Without any training text all words are unknown.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,9 @@ from pyspark.sql import functions as F
 from kalam.llm.spans import LOWER, find_words, span_hashes, text_slices
 from kalam.llm.tables import join_on, read, saved, with_text_key
 
-CLASSES = 1024
-HEAD = 1 << 18
 DISCOUNTED = 5
 END = np.uint64(1)
 FOLD, FOLDS = 0, 10
-SUMS = "doc_id long, text_key long, word long, n long, tokens long, known long, base double, score double"
 
 
 def held_out(doc_id: str) -> Column:
@@ -47,18 +43,20 @@ def tokens_of(data: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, words.first[1:], END), np.diff(words.first) + 1
 
 
-def classes_of(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The place of each token among the sorted frequent words; ``CLASSES - 1`` for all others."""
-    place = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
-    found = frequent[place] == tokens if len(frequent) else np.zeros(len(tokens), bool)
-    return np.where(found, place, CLASSES - 1)
+def before(tokens: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The token before each token; a text begins after an end."""
+    out = np.concatenate(([END], tokens[:-1]))
+    out[np.cumsum(size) - size] = END
+    return out
 
 
-def before(classes: np.ndarray, size: np.ndarray, end: int) -> np.ndarray:
-    """The class before each token; a text begins after an end."""
-    out = np.concatenate(([end], classes[:-1]))
-    out[np.cumsum(size) - size] = end
-    return out
+def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of the columns stands once, and how often it occurs."""
+    order = np.lexsort(columns)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([column[order][1:] != column[order][:-1] for column in columns], axis=0)
+    first = np.flatnonzero(new)
+    return order[first], np.diff(np.append(first, len(order)))
 
 
 def discounts(of_count: dict[int, int]) -> np.ndarray:
@@ -71,123 +69,101 @@ def discounts(of_count: dict[int, int]) -> np.ndarray:
     return np.where((factor > 0) & (factor < 1), factor, r / (r + 1))  # too few data for an estimate
 
 
-def discounted(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    return counts * np.concatenate(([1.0], factor, [1.0]))[np.minimum(counts, DISCOUNTED + 1).astype(int)]
+def discounted(n: str, factor: np.ndarray) -> Column:
+    """The count ``n`` less its discount."""
+    kept = F.array(*[F.lit(float(x)) for x in factor], F.lit(1.0))
+    return F.col(n) * F.element_at(kept, F.least(F.col(n), F.lit(DISCOUNTED + 1)).cast("int"))
 
 
-def katz(pairs: np.ndarray) -> np.ndarray:
-    """Probabilities of the second class given the first, from their pair counts."""
-    single = pairs.sum(axis=0) + 1e-3
-    lower = single / single.sum()
-    total = pairs.sum(axis=1, keepdims=True)
-    seen = pairs > 0
-    upper = discounted(pairs, discounts(dict(zip(*np.unique(pairs[seen], return_counts=True))))) / np.maximum(total, 1)
-    left, open_ = 1 - upper.sum(axis=1), 1 - (lower * seen).sum(axis=1)
-    full = seen.all(axis=1)
-    left = np.maximum(left, 1 / (total[:, 0] + 1))  # something is left even if no count was low
-    weight = np.where(full, 0, left / np.where(full, 1, np.maximum(open_, 1e-300)))
-    out = np.where(seen, upper, weight[:, None] * lower)
-    return out / out.sum(axis=1, keepdims=True)
+def factors_of(counts: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
+    """Good-Turing factors of a table with counts ``n``, and how many rows have each low count."""
+    low = counts.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("kinds")).collect()
+    of_count = {r["n"]: r["kinds"] for r in low}
+    return discounts(of_count), of_count
 
 
-def text_scores(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, held_out, n_tokens, n_known, train_tokens, base_score, score`` of all texts."""
-    spark = docs.sparkSession
-    docs = with_text_key(docs.select("doc_id", "text"))
-    train = docs.filter(~held_out("doc_id")).select("text")
+class Model(NamedTuple):
+    """The tables of a trained model.
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, text in text_slices(batch["text"]):
-                word, n = np.unique(tokens_of(data, text)[0], return_counts=True)
-                yield pa.record_batch({"word": pa.array(word.view(np.int64)), "n": pa.array(n)})
+    ``words`` has ``word, count, lower``: how often a word occurs and its
+    probability by itself; ``unknown`` is that of each of about ``unseen`` words
+    that the training texts lack. ``weights`` has ``previous, backoff``, by which
+    ``lower`` is multiplied for a pair never seen, and ``pairs`` has
+    ``previous, word, count, upper`` with the probabilities of the others.
+    """
 
-    words = saved(train.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, kinds = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    top = words.orderBy(F.desc("n"), "word").limit(CLASSES - 1).toArrow()
-    frequent = np.sort(np.append(top["word"].to_numpy().view(np.uint64), END)) if total else np.array([END])
-    frequent = np.unique(frequent)[:CLASSES - 1]
-    end = int(classes_of(np.array([END]), frequent)[0])
+    words: DataFrame
+    weights: DataFrame
+    pairs: DataFrame
+    total: int
+    kinds: int
+    unseen: float
+    unknown: float
 
+
+def trained(texts: DataFrame) -> Model:
+    """The model of a table with a column ``text``."""
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, text in text_slices(batch["text"]):
-                tokens, size = tokens_of(data, text)
-                now = classes_of(tokens, frequent)
-                pair, n = np.unique(before(now, size, end) * CLASSES + now, return_counts=True)
-                yield pa.record_batch({"pair": pa.array(pair), "n": pa.array(n)})
-
-    table = saved(train.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs").toArrow()
-    pairs = np.zeros(CLASSES * CLASSES)
-    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    model = np.log10(katz(pairs.reshape(CLASSES, CLASSES))).astype(np.float32)
-
-    # Words of the last class: discounted by how many words have each count.
-    rare = words.join(F.broadcast(spark.createDataFrame([(int(x),) for x in frequent.view(np.int64)], "word long")), "word", "left_anti")
-    of_count = {r["n"]: r["kinds"] for r in rare.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("kinds")).collect()}
-    mass = float(rare.agg(F.sum("n")).first()[0] or 0)
-    factor = discounts(of_count)
-    freed = sum((1 - factor[r - 1]) * r * of_count.get(r, 0) for r in range(1, DISCOUNTED + 1))
+                word, size = tokens_of(data, text)
+                previous = before(word, size)
+                at, n = distinct(word, previous)
+                yield pa.record_batch({"previous": pa.array(previous[at].view(np.int64)), "word": pa.array(word[at].view(np.int64)), "n": pa.array(n)})
+
+    pairs = saved(texts.select("text").mapInArrow(count_pairs, "previous long, word long, n long")
+                  .groupBy("previous", "word").agg(F.sum("n").alias("n")), "pairs")
+    counts = saved(pairs.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    factor, of_count = factors_of(counts)
+    total, kinds = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     # So many words are still unseen, by the numbers of words seen once and twice.
     unseen = max(of_count.get(1, 0) ** 2 / (2 * max(of_count.get(2, 0), 1)), 1.0)
-    unknown = float(np.log10(freed / mass / unseen)) if mass and freed else 0.0
-    base_least = 0.1 * (kinds + 1)
+    freed = sum((1 - factor[r - 1]) * r * of_count.get(r, 0) for r in range(1, DISCOUNTED + 1))
+    whole = total - freed + max(freed, 1.0)  # something is left even if no count was low
+    unknown = max(freed, 1.0) / whole / unseen
+    words = counts.select("word", F.col("n").alias("count"), (discounted("n", factor) / whole).alias("lower"))
 
-    def base_of(n):
-        return np.log10((n + 0.1) / (total + base_least))
+    factor, _ = factors_of(pairs)
+    both = saved(pairs.join(words, "word").select("previous", "word", "count", "lower", "n", discounted("n", factor).alias("kept")), "pair-words")
+    left = F.greatest(1 - F.col("kept") / F.col("n"), 1 / (F.col("n") + 1))
+    weights = saved(both.groupBy("previous").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("lower").alias("seen"))
+                    .withColumn("left", left).withColumn("scale", F.col("kept") / F.col("n") + F.col("left"))
+                    .select("previous", (F.col("n") * F.col("scale")).alias("whole"),
+                            (F.col("left") / F.col("scale") / F.greatest(1 - F.col("seen"), F.lit(unknown * unseen))).alias("backoff")), "weights")
+    upper = both.join(weights, "previous").select("previous", "word", "count", (F.col("kept") / F.col("whole")).alias("upper"))
+    return Model(words, weights.drop("whole"), upper, total, kinds, unseen, unknown)
 
-    def share_of(n):
-        return np.where(n > 0, np.log10(np.maximum(discounted(n, factor), 1e-9) / max(mass, 1.0)), unknown)
 
-    head = words.filter(F.col("n") * HEAD >= total).toArrow().sort_by("word") if total else words.limit(0).toArrow()
-    names, counts = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
-    order = np.argsort(names)
-    shared = spark.sparkContext.broadcast((names[order], counts[order], model, frequent))
+def text_scores(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, held_out, n_tokens, n_known, train_tokens, base_score, score`` of all texts."""
+    row = ["doc_id", "text_key"]
+    docs = with_text_key(docs.select("doc_id", "text"))
+    model = trained(docs.filter(~held_out("doc_id")))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts, model, frequent = shared.value
+    def text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, data, text in text_slices(batch["text"]):
-                tokens, size = tokens_of(data, text)
-                rows = batch.slice(low, len(size))
-                owner = np.repeat(np.arange(len(size)), size)
-                now = classes_of(tokens, frequent)
-                place = np.minimum(np.searchsorted(names, tokens), max(len(names) - 1, 0))
-                in_head = names[place] == tokens if len(names) else np.zeros(len(tokens), bool)
-                n = np.where(in_head, counts[place] if len(names) else 0, 0).astype(float)
-                value = model[before(now, size, end), now] + np.where(in_head & (now == CLASSES - 1), share_of(n), 0)
-
-                def per_text(x):
-                    return pa.array(np.bincount(owner, x, len(size)))
-                none = pa.nulls(len(size), pa.int64())
-                yield pa.record_batch({"doc_id": rows["doc_id"], "text_key": rows["text_key"], "word": none, "n": none,
-                                       "tokens": pa.array(size), "known": per_text(in_head).cast(pa.int64()),
-                                       "base": per_text(np.where(in_head, base_of(n), 0)), "score": per_text(value)})
-                # The other words, once per text.
-                word, of, times = tokens[~in_head], owner[~in_head], None
-                order = np.lexsort((word, of))
-                word, of = word[order], of[order]
-                new = np.flatnonzero(np.concatenate(([True], (word[1:] != word[:-1]) | (of[1:] != of[:-1])))) if len(word) else np.zeros(0, int)
-                times = np.diff(np.append(new, len(word)))
-                none = pa.nulls(len(new))
-                yield pa.record_batch({"doc_id": rows["doc_id"].take(pa.array(of[new])), "text_key": rows["text_key"].take(pa.array(of[new])),
-                                       "word": pa.array(word[new].view(np.int64)), "n": pa.array(times), "tokens": none.cast(pa.int64()),
-                                       "known": none.cast(pa.int64()), "base": none.cast(pa.float64()), "score": none.cast(pa.float64())})
-
-    parts = saved(docs.mapInArrow(score, SUMS), "scores")
-    c = F.coalesce(F.col("count"), F.lit(0))
-    kept = F.element_at(F.array(*[F.lit(float(x)) for x in factor], F.lit(1.0)), F.least(F.greatest(c, F.lit(1)), F.lit(DISCOUNTED + 1)).cast("int"))
-    tail = (parts.filter("word is not null").select("doc_id", "text_key", "word", F.col("n").alias("times"))
-            .join(words.withColumnRenamed("n", "count"), "word", "left")
-            .select("doc_id", "text_key", F.lit(0).cast("long").alias("tokens"), F.when(c > 0, F.col("times")).otherwise(0).alias("known"),
-                    (F.col("times") * F.log10((c + 0.1) / (total + base_least))).alias("base"),
-                    (F.col("times") * F.when(c > 0, F.log10(c * kept / max(mass, 1.0))).otherwise(unknown)).alias("score")))
-    sums = (parts.filter("word is null").select("doc_id", "text_key", "tokens", "known", "base", "score").unionByName(tail)
-            .groupBy("doc_id", "text_key").agg(*[F.sum(x).alias(x) for x in ("tokens", "known", "base", "score")]))
-    rows = parts.filter("word is null").groupBy("doc_id", "text_key").agg(F.count("*").cast("int").alias("copies"))
-    return (join_on(sums, rows, ["doc_id", "text_key"]).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select("doc_id", "text_key", held_out("doc_id").alias("held_out"), (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-                    (F.col("known") / F.col("copies")).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                word, size = tokens_of(data, text)
+                previous, owner = before(word, size), np.repeat(np.arange(len(size)), size)
+                at, times = distinct(word, previous, owner)
+                rows = batch.slice(low, len(size)).select(row).take(pa.array(owner[at]))
+                yield pa.record_batch([*rows.columns, pa.array(previous[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(times)],
+                                      names=[*row, "previous", "word", "times"])
+
+    found = saved(docs.mapInArrow(text_pairs, "doc_id long, text_key long, previous long, word long, times long")
+                  .join(model.pairs, ["previous", "word"], "left"), "scores")
+    new = (found.filter("upper is null").drop("count", "upper").join(model.words, "word", "left").join(model.weights, "previous", "left")
+           .withColumn("upper", F.coalesce("backoff", F.lit(1.0)) * F.coalesce("lower", F.lit(model.unknown))))
+    columns = [*row, "times", "count", "upper"]
+    count = F.coalesce("count", F.lit(0))
+    sums = (found.filter("upper is not null").select(columns).unionByName(new.select(columns)).groupBy(*row).agg(
+        F.sum("times").alias("tokens"), F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("known"),
+        F.sum(F.col("times") * F.log10((count + 0.1) / (model.total + 0.1 * (model.kinds + 1)))).alias("base"),
+        F.sum(F.col("times") * F.log10("upper")).alias("score")))
+    rows = docs.groupBy(*row).agg(F.count("*").cast("int").alias("copies"))
+    return (join_on(sums, rows, row).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select(*row, held_out("doc_id").alias("held_out"), (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"),
+                    (F.col("known") / F.col("copies")).cast("long").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
                     (F.col("base") / F.col("copies")).alias("base_score"), (F.col("score") / F.col("copies")).alias("score")))
 
 

@@ -121,8 +121,21 @@ def test_license_labels(spark):
 
 
 def test_backoff_probabilities_sum_to_one_and_beat_single_words(spark):
-    counts = np.random.default_rng(1).poisson(0.7, (40, 40)).astype(float)
-    assert language_model.katz(counts).sum(axis=1) == pytest.approx(1)
+    lines = [" ".join(f"w{int(x)}" for x in np.random.default_rng(i).exponential(300, 40)) for i in range(150)]
+    model = language_model.trained(table(spark, lines))
+    # More words than any fixed set of frequent ones would hold, and every pair is counted.
+    tokens = [["", *line.split(), ""] for line in lines]
+    assert model.kinds == len({word for line in tokens for word in line})
+    assert model.pairs.count() == len({pair for line in tokens for pair in zip(line, line[1:])}) > 5000
+    lower = {r.word: r.lower for r in model.words.collect()}
+    assert sum(lower.values()) + model.unknown * model.unseen == pytest.approx(1)
+    seen: dict = {}
+    for r in model.pairs.collect():
+        seen.setdefault(r.previous, {})[r.word] = r.upper
+    for r in model.weights.collect():
+        after = seen[r.previous]
+        rest = sum(p for word, p in lower.items() if word not in after) + model.unknown * model.unseen
+        assert sum(after.values()) + r.backoff * rest == pytest.approx(1)
     docs = table(spark, [None, "", *["the cat sat on the mat and the dog sat on the rug"] * 60])
     scores = [r for r in language_model.text_scores(docs).collect() if r.held_out and r.n_tokens > 1]
     assert scores and sum(r.score for r in scores) > sum(r.base_score for r in scores)
