@@ -16,8 +16,9 @@ would otherwise reject ordinary texts.
 
 Nulls and odd rows: a null text has no words and fails; a null language or
 source is a group of its own. Groups with fewer than ``LEAST_GROUP`` documents
-have no estimate, and only the fixed rules apply. Rows that repeat an id are
-judged separately.
+are too small to describe themselves. Their documents are judged against all of
+their language or, where that is small too, against all documents. Rows that
+repeat an id are judged separately.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from kalam.llm.tables import join_on, read, saved
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 GROUP = ["lang", "source"]
+# Whom documents are judged against: their group (level 0), language (1) or all (2).
+POOL = ["level", "pool_lang", "pool_source"]
 WINDOW = 5
 PRIOR_WORDS = 50
 LEAST_GROUP = 50
@@ -123,8 +126,13 @@ def distance() -> Column:
     return sum((F.col("inverse")[4 * i + j] * delta[i] * delta[j] for i in range(4) for j in range(4)), F.lit(0.0))
 
 
+def pool_at(level: Column) -> list[Column]:
+    """The columns ``POOL`` of a row's pool at a level."""
+    return [level.alias("level"), F.when(level < 2, F.col("lang")).alias("pool_lang"), F.when(level < 1, F.col("source")).alias("pool_source")]
+
+
 def _concentrate(classes: pa.Table) -> pa.Table:
-    """Mean and inverse covariance of a group's core, from sums by distance class."""
+    """Mean and inverse covariance of a pool's core, from sums by distance class."""
     classes = classes.sort_by("class")
     count = np.array(classes["n"], dtype=float)
     total, sums = count.sum(), np.array(classes["sums"].to_pylist(), dtype=float)
@@ -138,27 +146,27 @@ def _concentrate(classes: pa.Table) -> pa.Table:
     factor = kept / (1 - math.exp(-edge) * (1 + edge + edge * edge / 2)) if kept < 0.999 else 1.0
     cover = cover * max(factor, 1.0) + np.eye(4) * LEAST_SPREAD ** 2
     size = float(np.linalg.slogdet(cover)[1])
-    return pa.table({name: classes[name][:1] for name in GROUP} | {
+    return pa.table({name: classes[name][:1] for name in POOL} | {
         "center": [[float(f"{v:.9g}") for v in center]],
         "inverse": [[float(f"{v:.9g}") for v in np.linalg.inv(cover).reshape(-1)]], "spread": [size]})
 
 
-def group_estimates(rows: DataFrame) -> DataFrame:
-    """Center and inverse covariance per language and source; ``rows`` has the vectors ``x``."""
-    start = (rows.groupBy(*GROUP).agg(*[F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(4)])
-             .select(*GROUP, F.array(*[f"m{i}" for i in range(4)]).alias("center"),
+def pool_estimates(rows: DataFrame) -> DataFrame:
+    """Center and inverse covariance per pool; ``rows`` has the vectors ``x``."""
+    start = (rows.groupBy(*POOL).agg(*[F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(4)])
+             .select(*POOL, F.array(*[f"m{i}" for i in range(4)]).alias("center"),
                      F.array(*[F.lit(float(i == j) / LEAST_SPREAD ** 2) for i in range(4) for j in range(4)]).alias("inverse"),
                      F.lit(float("inf")).alias("spread")))
     estimates = saved(start, "quality-start")
     products = [F.sum(F.col("x")[i]) for i in range(4)] + [F.sum(F.col("x")[i] * F.col("x")[j])
                                                           for i in range(4) for j in range(4)]
-    schema = "lang string, source string, center array<double>, inverse array<double>, spread double"
+    schema = "level int, pool_lang string, pool_source string, center array<double>, inverse array<double>, spread double"
     last = None
     for _ in range(STEPS):
-        classes = (join_on(rows, estimates, GROUP)
+        classes = (join_on(rows, estimates, POOL)
                    .withColumn("class", F.floor(DISTANCE_CLASSES * F.log1p(distance())))
-                   .groupBy(*GROUP, "class").agg(F.count("*").alias("n"), F.array(*products).alias("sums")))
-        estimates = saved(classes.groupBy(*GROUP).applyInArrow(_concentrate, schema), "quality-step")
+                   .groupBy(*POOL, "class").agg(F.count("*").alias("n"), F.array(*products).alias("sums")))
+        estimates = saved(classes.groupBy(*POOL).applyInArrow(_concentrate, schema), "quality-step")
         spread = estimates.agg(F.sum("spread")).first()[0]
         if last is not None and spread is not None and abs(spread - last) < 1e-3:
             break
@@ -168,15 +176,26 @@ def group_estimates(rows: DataFrame) -> DataFrame:
 
 def group_model(counts: DataFrame) -> DataFrame:
     """All that a verdict needs per language and source: rates, center and inverse covariance."""
-    rates = saved(counts.filter(~base_failed()).groupBy(*GROUP).agg(
-        F.count("*").alias("n"), *[(F.sum(name) / F.sum("n_words")).alias(f"rate_{name}") for name in STATISTICS[1:]])
-        .filter(F.col("n") >= LEAST_GROUP).drop("n"), "quality-rates")
-    rows = join_on(counts.filter(~base_failed()), rates, GROUP).select(*GROUP, features().alias("x"))
-    return join_on(rates, group_estimates(rows).drop("spread"), GROUP)
+    good = ~base_failed()
+    groups = saved(counts.groupBy(*GROUP).agg(
+        F.count(F.when(good, 1)).alias("n"), *[F.sum(F.when(good, F.col(name)).otherwise(0)).alias(name) for name in STATISTICS]), "quality-groups")
+    languages = groups.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    level = F.when(F.col("n") >= LEAST_GROUP, 0).when(F.col("n_lang") >= LEAST_GROUP, 1).otherwise(2)
+    judged = saved(join_on(groups, languages, ["lang"]).select(*GROUP, *pool_at(level)), "quality-pools")
+
+    def at_all_levels(rows):
+        every = rows.withColumn("at", F.explode(F.array(*map(F.lit, range(3)))))
+        return every.select(*rows.columns, *pool_at(F.col("at")))
+    rates = saved(join_on(at_all_levels(groups), judged.select(*POOL).distinct(), POOL).groupBy(*POOL).agg(
+        F.sum("n").alias("n"), *[(F.sum(name) / F.sum("n_words")).alias(f"rate_{name}") for name in STATISTICS[1:]])
+        .filter("n > 0").drop("n"), "quality-rates")
+    rows = join_on(at_all_levels(counts.filter(good)), rates, POOL).select(*POOL, features().alias("x"))
+    pools = join_on(rates, pool_estimates(rows).drop("spread"), POOL)
+    return join_on(judged, pools, POOL).drop(*POOL)
 
 
 def verdicts(counts: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``base_failed``, ``distance`` (null without an estimate) and ``kept``."""
+    """Add ``base_failed``, ``distance`` (null if no document passes the fixed rules) and ``kept``."""
     return (join_on(counts, model, GROUP, "left")
             .withColumn("x", features()).withColumn("distance", distance())
             .withColumn("base_failed", base_failed())

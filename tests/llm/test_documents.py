@@ -70,6 +70,16 @@ def test_quality_counts_and_outliers(spark):
     assert {r.doc_id for r in quality.good_documents(docs).collect()} == set(range(120))
 
 
+def test_small_groups_are_judged_by_their_language_or_all(spark):
+    # The marks after the words of some texts are made up for the test.
+    junk = {7: "en", 23: "en", 51: "en", 110: "xx"}
+    rows = [(i, " ".join(word + "###" * (i in junk) for word in prose(i, 80).split()), "xx" if i > 105 else "en", f"s{i % 12}") for i in range(120)]
+    counts = quality.document_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    out = rows_of(quality.verdicts(counts, quality.group_model(counts)))
+    assert all(r.distance is not None for r in out.values())
+    assert {i for i, r in out.items() if not r.kept} == set(junk)
+
+
 def test_surrogates_keep_kind_and_coreference(spark):
     # Made-up addresses and numbers for the test.
     docs = table(spark, ["write to jo.doe7@mail.example.org or JO.DOE7@MAIL.EXAMPLE.ORG", "call +1 (275) 555-0100 now",
