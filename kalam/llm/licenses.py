@@ -25,23 +25,29 @@ from kalam.llm.tables import join_on, read, with_text_key
 # Phrases that count wherever their words stand, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Opening or typical lines of common notices, by label.
+# Opening or typical lines and short forms of common notices, by label.
 TEMPLATES = {
-    "apache-2.0": "licensed under the apache license version 2 0",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
-    "gpl-3.0": "gnu general public license version 3",
-    "gpl-2.0": "gnu general public license version 2",
-    "lgpl": "gnu lesser general public license",
-    "agpl": "gnu affero general public license",
-    "cc-by-4.0": "licensed under cc by 4 0",
-    "cc-by-sa-4.0": "licensed under cc by sa 4 0",
-    "cc-by-nc-4.0": "licensed under cc by nc 4 0",
-    "cc-by-nd-4.0": "licensed under cc by nd 4 0",
-    "isc": "permission to use copy modify and or distribute this software for any purpose",
-    "unlicense": "this is free and unencumbered software released into the public domain",
+    "apache-2.0": ["licensed under the apache license version 2 0", "under the apache license 2 0", "apache license version 2 0"],
+    "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software",
+            "under the mit license", "under the terms of the mit license"],
+    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted",
+            "under the bsd license", "under the bsd 2 clause license", "under the bsd 3 clause license"],
+    "mpl-2.0": ["subject to the terms of the mozilla public license v 2 0", "mozilla public license version 2 0", "mozilla public license 2 0"],
+    "gpl-3.0": ["gnu general public license version 3", "gnu general public license v3", "gnu gpl version 3", "gnu gpl v3"],
+    "gpl-2.0": ["gnu general public license version 2", "gnu general public license v2", "gnu gpl version 2", "gnu gpl v2"],
+    "lgpl": ["gnu lesser general public license"],
+    "agpl": ["gnu affero general public license"],
+    "cc-by-4.0": ["licensed under cc by 4 0", "creative commons attribution 4 0"],
+    "cc-by-sa-4.0": ["licensed under cc by sa 4 0", "creative commons attribution sharealike 4 0"],
+    "cc-by-nc-4.0": ["licensed under cc by nc 4 0", "creative commons attribution noncommercial 4 0"],
+    "cc-by-nd-4.0": ["licensed under cc by nd 4 0", "creative commons attribution noderivatives 4 0"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose", "under the isc license"],
+    "unlicense": ["this is free and unencumbered software released into the public domain", "under the unlicense"],
 }
+# Headers that differ from those of other licenses or versions only in their
+# first or last run, so these two must be there.
+HEADERS = {f"gpl-{version}.0": [f"{name} general public license as published by the free software foundation {word}version {version}"
+                                for name in ("gnu", "the") for word in ("either ", "")] for version in (2, 3)}
 GRAM = 2
 DRIFT = 2
 LEAST_COVER = 0.85
@@ -56,23 +62,25 @@ def words_of(text: Column) -> Column:
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
-    """Every run of two words of the templates: ``gram, one, two, template, at, full, label, base``."""
+    """Every run of two words of the templates: ``gram, one, two, template, at, full, must, label, base``."""
     rows = []
-    for base, texts in ((True, {label: phrase for phrase, label in PHRASES.items()}), (False, TEMPLATES)):
-        for label, text in texts.items():
+    for kind, texts in (("phrase", {label: [phrase] for phrase, label in PHRASES.items()}), ("notice", TEMPLATES), ("header", HEADERS)):
+        for label, text in ((label, text) for label, several in texts.items() for text in several):
             words = text.split()
-            grams = len(words) - 1
-            rows += [(one, two, f"{label} {base}", at, (1 << grams) - 1, label, base)
+            last = len(words) - 2
+            must = 1 | 1 << last if kind == "header" else 0
+            rows += [(one, two, f"{kind} {label} {text}", at, (2 << last) - 1, must, label, kind == "phrase")
                      for at, (one, two) in enumerate(zip(words, words[1:]))]
-    table = spark.createDataFrame(rows, "one string, two string, template string, at int, full long, label string, base boolean")
+    table = spark.createDataFrame(rows, "one string, two string, template string, at int, full long, must long, label string, base boolean")
     return table.withColumn("gram", F.xxhash64("one", "two"))
 
 
 def notices(docs: DataFrame) -> DataFrame:
     """The spans that match a phrase or template.
 
-    Returns ``doc_id, text_key, label, base, first_word, cover``; ``cover`` is the
-    share of the template's runs that the span has.
+    Returns ``doc_id, text_key, label, base, first_word, whole, cover``; ``cover`` is
+    the share of the template's runs that the span has, and ``whole`` says whether
+    those that must be there are.
     """
     row = ["doc_id", "text_key"]
     words = with_text_key(docs.select("doc_id", "text")).select(*row, words_of(F.col("text")).alias("words"))
@@ -87,15 +95,16 @@ def notices(docs: DataFrame) -> DataFrame:
     match = (runs["gram"] == grams["gram"]) & (F.instr(F.concat(F.lit(" "), "one", F.lit(" "), "two", F.lit(" ")), found) == 1)
     diagonals = (runs.join(grams, match)
                  .withColumn("diagonal", F.col("place") - F.col("at"))
-                 .groupBy(*row, "template", "label", "base", "full", "diagonal")
+                 .groupBy(*row, "template", "label", "base", "full", "must", "diagonal")
                  .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("votes")))
     # Phrases need all their words in one place; notices may drift by a few words.
     order = Window.partitionBy(*row, "template").orderBy("diagonal")
     apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(order) > DRIFT)
     spans = (diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-             .groupBy(*row, "template", "label", "base", "full", "span")
+             .groupBy(*row, "template", "label", "base", "full", "must", "span")
              .agg(F.bit_or("votes").alias("votes"), F.min("diagonal").alias("first_word")))
-    return spans.select(*row, "label", "base", "first_word", (F.bit_count("votes") / F.bit_count("full")).alias("cover"))
+    whole = F.col("votes").bitwiseAND(F.col("must")) == F.col("must")
+    return spans.select(*row, "label", "base", "first_word", whole.alias("whole"), (F.bit_count("votes") / F.bit_count("full")).alias("cover"))
 
 
 def license_labels(docs: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
     row = ["doc_id", "text_key"]
     sizes = with_text_key(docs.select("doc_id", "text")).select(*row, F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     phrase = F.col("base") & (F.col("cover") == 1)
-    notice = phrase | (~F.col("base") & (F.col("cover") >= LEAST_COVER))
+    notice = phrase | (~F.col("base") & F.col("whole") & (F.col("cover") >= LEAST_COVER))
 
     def labels(where):
         return F.array_join(F.sort_array(F.collect_set(F.when(where, F.col("label")))), ",")

@@ -130,6 +130,13 @@ def test_license_labels(spark):
     assert (out[0].first_word, out[1].n_base, out[1].last_word, out[4].n_words, out[4].first_word) == (3, 2, 6, 0, None)
 
 
+def test_short_notices_and_headers(spark):
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    out = rows_of(licenses.license_labels(table(spark, [
+        "Released under the MIT License.", header.format("", 3), header.format("", 2), header.format("Lesser ", 3), "Learn at MIT. License plates"])))
+    assert [out[i].labels for i in range(5)] == ["mit", "gpl,gpl-3.0", "gpl,gpl-2.0", "gpl,lgpl", ""]
+
+
 def test_backoff_probabilities_sum_to_one_and_beat_single_words(spark):
     lines = [" ".join(f"w{int(x)}" for x in np.random.default_rng(i).exponential(300, 40)) for i in range(150)]
     model = language_model.trained(table(spark, lines))
