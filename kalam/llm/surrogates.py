@@ -6,7 +6,9 @@ made-up ones that look alike: digits stay digits, letters keep their case and
 script, names keep their gender, separators stay where they are. The surrogate
 depends on a secret key and on the entity alone. So one person's address reads
 the same in every document and spelling, and two never become one: surrogates
-that meet each other or a real entity are drawn again.
+that meet each other or a real entity are drawn again. Given names are drawn
+within their family name, as double names once the single ones are taken. A name
+found after a form of address is also replaced where its document has it without.
 
 Everything runs as DataFrame functions. Only distinct entities take part in
 drawing surrogates, and only documents with entities are shuffled.
@@ -46,6 +48,7 @@ ENTITY = "|".join(KINDS.values())
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 HEX_CLASSES = ("0123456789", "abcdef")
 ROUNDS_BEFORE_LONGER = 8
+FORM = r"^\p{L}+\.? "
 
 
 def has_entity(text: Column) -> Column:
@@ -98,7 +101,23 @@ def draw(key: str, attempt: int) -> tuple[Column, Column]:
                               F.when(character.rlike(r"\p{L}"), F.lit("e")), character)
         return F.when(F.col("kind") == "secret", pick(HEX_CLASSES)).otherwise(pick(CLASSES))
     octets = [F.conv(F.substring("code", 8 * i + 1, 6), 16, 10).cast("long") % 254 + 1 for i in range(4)]
-    return code, F.when(F.col("kind") == "ip", F.concat_ws(".", *octets)).otherwise(_characters(body, other))
+
+    def given(names):
+        picks = [F.element_at(F.array(*[F.lit(name.lower()) for name in names]), (F.conv(F.substring("code", 8 * i + 1, 6), 16, 10).cast("long") % len(names) + 1).cast("int"))
+                 for i in range(min(1 + attempt // ROUNDS_BEFORE_LONGER, 16))]
+        return F.concat_ws("-", *picks)
+    first = F.coalesce(*[F.when(F.col("head") == f"{gender} {script}", given(names)) for (gender, script), names in NAMES.items()])
+    return code, (F.when(F.col("kind") == "ip", F.concat_ws(".", *octets)).when(F.col("kind") == "given", first)
+                  .otherwise(_characters(body, other)))
+
+
+def given_names(found: DataFrame) -> DataFrame:
+    """The given names among the mentions as entities: ``mention, kind, head, body, tail``; ``tail`` is the family name."""
+    given = F.regexp_extract("mention", FORM + r"(\p{L}+) \p{L}+$", 1)
+    gender = F.when(F.regexp_extract("mention", r"^(\p{L}+)", 1).isin(ADDRESS["f"]), "f").otherwise("m")
+    script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    return found.filter((F.col("kind") == "name") & (given != "")).select(
+        "mention", F.lit("given").alias("kind"), F.concat_ws(" ", gender, script).alias("head"), F.lower(given).alias("body"), F.col("body").alias("tail"))
 
 
 def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
@@ -123,7 +142,12 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
 def replacements(mentions: DataFrame, key: str) -> DataFrame:
     """``mention, replacement`` for a table of distinct mentions."""
     found = saved(entities(mentions), "surrogate-mentions")
-    rows = found.join(distinct_surrogates(found, key), ["kind", "head", "body", "tail"])
+    identity = ["kind", "head", "body", "tail"]
+    given = given_names(found)
+    new = distinct_surrogates(found.select("mention", *identity).unionByName(given), key)
+    capital = F.array_join(F.transform(F.split("new", "-"), F.initcap), "-")
+    first = given.join(new, identity).select("mention", F.concat(capital, F.lit(" ")).alias("first"))
+    rows = found.join(new, identity).join(first, "mention", "left")
     whole = F.concat("head", "new", "tail")
 
     def cased(source, new):
@@ -135,14 +159,7 @@ def replacements(mentions: DataFrame, key: str) -> DataFrame:
     def in_turn(character, place):
         before = F.length(F.regexp_replace(F.substr(F.col("mention"), F.lit(1), place), r"[^\p{L}\p{N}]", ""))
         return F.when(character.rlike(r"[\p{L}\p{N}]"), cased(character, F.substr(F.col("whole"), before, F.lit(1)))).otherwise(character)
-    form = F.regexp_extract("mention", r"^(\p{L}+\.? )", 1)
-    given = F.regexp_extract("mention", r"^\p{L}+\.? (\p{L}+) \p{L}+$", 1)
-    gender = F.when(F.regexp_extract("mention", r"^(\p{L}+)", 1).isin(ADDRESS["f"]), "f").otherwise("m")
-    script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    first = F.coalesce(*[F.when((gender == g) & (script == kind), F.element_at(
-        F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(given, F.lit(key)), F.lit(len(names))) + 1).cast("int")))
-        for (g, kind), names in NAMES.items()])
-    name = F.concat(form, F.when(given != "", F.concat(first, F.lit(" "))).otherwise(""), F.initcap("new"))
+    name = F.concat(F.regexp_extract("mention", FORM, 0), F.coalesce("first", F.lit("")), F.initcap("new"))
     return rows.withColumn("whole", whole).select("mention", F.when(F.col("kind") == "name", name)
         .when(F.col("kind") == "ip", F.col("new"))
         .when(F.length("new") != F.length("body"), F.col("whole"))
@@ -150,6 +167,20 @@ def replacements(mentions: DataFrame, key: str) -> DataFrame:
         .otherwise(_characters(F.col("mention"), in_turn)).alias("replacement"))
 
 
+def plain_names(mention: Column, replacement: Column) -> Column:
+    """A name without its form of address, and its family name alone, each with its surrogate; empty for other entities."""
+    old, new = F.regexp_replace(mention, FORM, ""), F.regexp_replace(replacement, FORM, "")
+
+    def pair(a, b):
+        return F.struct(F.length(a).alias("size"), a.alias("old"), b.alias("new"))
+    family = pair(F.substring_index(old, " ", -1), F.substring_index(new, " ", -1))
+    return F.when(mention.rlike(f"^(?:{NAME})$"), F.array(pair(old, new), family)).otherwise(F.array().cast("array<struct<size:int,old:string,new:string>>"))
+
+
+def _alone(name: Column) -> Column:
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])"), name, F.lit(r"(?![\p{L}\p{N}])"))
+
+
 def with_surrogates(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     """The documents with all detected entities replaced, and ``n_replaced``."""
     row = ["doc_id", "text_key"]
@@ -159,12 +190,19 @@ def with_surrogates(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     each = found.select(*row, F.posexplode("mentions").alias("place", "mention"))
     new = saved(replacements(each.select("mention").distinct(), key), "surrogate-replacements")
     lists = (each.join(new, "mention").groupBy(*row)
-             .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "replacement"))), lambda x: x["replacement"]).alias("_new")))
+             .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "replacement"))), lambda x: x["replacement"]).alias("_new"),
+                  F.sort_array(F.array_distinct(F.flatten(F.collect_list(plain_names(F.col("mention"), F.col("replacement"))))), False).alias("_names")))
     has = has_entity(F.col("text"))
     between = F.split("text", ENTITY, -1)
-    text = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    def without_names(part):
+        return F.aggregate("_names", part, lambda text, name: F.regexp_replace(text, _alone(name["old"]), name["new"]))
+    text = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(without_names(a), F.coalesce(b, F.lit("")))), "")
+    # Each plain name has its family name once.
+    families = F.array_distinct(F.transform(F.filter("_names", lambda x: ~x["old"].contains(" ")), lambda x: x["old"]))
+    plain = F.aggregate(families, F.lit(0), lambda n, name: n + F.regexp_count(F.array_join(between, "\n"), _alone(name)))
     changed = (join_on(with_text_key(docs.filter(has)), lists, row)
-               .withColumn("text", text).withColumn("n_replaced", F.size("_new")).drop("_new", "text_key"))
+               .withColumn("n_replaced", F.size("_new") + plain).withColumn("text", text).drop("_new", "_names", "text_key"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.filter(~has).withColumn("n_replaced", F.lit(0)).unionByName(changed)

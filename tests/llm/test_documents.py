@@ -94,6 +94,19 @@ def test_surrogates_keep_kind_and_coreference(spark):
     assert out[4].text is None and out[5].text == "nothing here 12"
 
 
+def test_persons_stay_apart_and_plain_names_go(spark):
+    # Made-up persons of one family name, more than there are given names to draw from.
+    given = ["Ada", "Clara", *[f"N{a}{b}" for a in "aeiou" for b in "lmnr"]]
+    docs = table(spark, [*[f"Frau {name} Weber" for name in given], "Frau Anna Weber came. Anna Weber left, Weber said; Webern stayed."])
+    out = rows_of(surrogates.with_surrogates(docs))
+    new = [out[i].text.split()[1] for i in range(len(given))]
+    assert len(set(new)) == len(given) and not set(new) & set(given)
+    last = out[len(given)]
+    _, first, family, _, again, same, _, alone, *_ = last.text.split()
+    assert (again, same, alone) == (first, family, family) and family != "Weber" and last.n_replaced == 3
+    assert "Anna" not in last.text and last.text.endswith("Webern stayed.")
+
+
 def test_nearest_equals_all_scores(spark):
     pick = np.random.default_rng(3)
     rows = [(i, [float(x) for x in pick.normal(size=8)]) for i in range(90)] + [(90, None), (91, [float("nan")] * 8), (92, [])]
