@@ -29,6 +29,10 @@ BITS_PER_ANCHOR = 64
 SLICE_BITS = 1 << 23
 FRAGMENT = ("anchor long, one long, two long, doc_id long, text_key long, start long, windows long, content binary")
 
+# An odd factor and its inverse, for hashes of runs of any length.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
 # Splits a slice of texts into units: returns the units' values, each text's
 # first unit, and the byte offsets at which units start and end.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -50,6 +54,14 @@ def anchors(values: np.ndarray, first: np.ndarray, window: int, gram: int):
     return least[place], place, each, grams[:len(most)][(most[:len(grams)] == grams[:len(most)]) & (most[:len(grams)] > 0)]
 
 
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of every run ``start`` to ``end`` of values, which also tells their order."""
+    def powers(factor):
+        return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(values), factor, np.uint64))))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(seed)) * powers(FACTOR)[:-1])))
+    return mix((total[end] - total[start]) * powers(INVERSE)[start] + (end - start).astype(np.uint64))
+
+
 def repeated_anchors(docs: DataFrame, units: Units, window: int, gram: int) -> bytes:
     """A bitmap of the anchors that occur more than once in ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +114,10 @@ def repeated_fragments(docs: DataFrame, units: Units, window: int, gram: int) ->
                 keep = (marks[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 > 0
                 at, size = at[keep], size[keep]
                 start, last = place[at], place[at] + size + window - 2
-                sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(window_hashes(values, window) + np.uint64(i)))))
-                        for i in range(2)]
-                print_ = [mix(x[start + size] - x[start] + size.astype(np.uint64)).view(np.int64) if len(start) else np.zeros(0, np.int64) for x in sums]
+                one, two = (run_hashes(values, start, last + 1, seed).view(np.int64) for seed in (1, 2))
                 raw = data.tobytes()
                 yield pa.record_batch({
-                    "anchor": pa.array(anchor[at].view(np.int64)), "one": pa.array(print_[0]), "two": pa.array(print_[1]),
+                    "anchor": pa.array(anchor[at].view(np.int64)), "one": pa.array(one), "two": pa.array(two),
                     "doc_id": pa.array(ids[low + owner[at]]), "text_key": pa.array(keys[low + owner[at]]),
                     "start": pa.array(start - first[owner[at]]), "windows": pa.array(size),
                     "content": pa.array([raw[a:b] for a, b in zip(begin[start].tolist(), end[last].tolist())], pa.binary())})

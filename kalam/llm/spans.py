@@ -20,7 +20,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 class Words(NamedTuple):

@@ -36,15 +36,22 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 def buckets(data: np.ndarray, size: int) -> np.ndarray:
     """A number per place; equal numbers mean that the next ``size`` bytes are equal."""
     padded = np.concatenate((data, np.zeros(size, np.uint8)))
-    bucket = np.unique(np.ndarray(len(data), ">u8", padded, strides=(1,)), return_inverse=True)[1].astype(np.int64)
-    known = FIRST
-    while known < size:
+    # A bucket is known by one of its places, so numbers stay small and splitting
+    # a bucket leaves all others as they are.
+    bucket = np.arange(len(data))
+    shared, key, known = bucket.copy(), np.ndarray(len(data), "<u8", padded, strides=(1,)), FIRST
+    while True:
+        order = np.argsort(key)
+        new = np.append(True, key[order][1:] != key[order][:-1])
+        bucket[shared[order]] = shared[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        if known >= size:
+            return bucket
+        # Only buckets with several places need to be split further.
+        shared = shared[order[~(new & np.append(new[1:], True))]]
         step = min(known, size - known)
-        later = np.zeros_like(bucket)
-        later[:len(bucket) - step] = bucket[step:]
-        bucket = np.unique(bucket * (len(data) + 1) + later, return_inverse=True)[1].astype(np.int64)
+        later = np.where(shared + step < len(data), bucket[np.minimum(shared + step, len(data) - 1)] + 1, 0)
+        key = bucket[shared] * (len(data) + 1) + later
         known += step
-    return bucket
 
 
 def later_windows(rows: list[dict], window: int = WINDOW) -> list[tuple[list[int], list[int]]]:
