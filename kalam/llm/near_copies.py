@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash and odd sketches.
 
-A document is the set of its three-word shingles. MinHash samples of similar
+A document is the set of its shingles, runs of a few words. MinHash samples of similar
 sets agree in most places: some band of eight samples then agrees entirely and
 brings the documents together. The samples are also folded into a small bitmap
 in which each flips one bit. Where two documents agree the flips cancel out, so
@@ -17,12 +17,14 @@ full set, comes first: each one in the XOR of two stands for at least one shingl
 that only one text has, so too many of them prove that the texts aren't linked.
 
 Nulls and odd rows: a text without words has no shingles and is linked with
-nothing. A text of one or two words is a single shingle. Rows that repeat an id
-are told apart by their texts.
+nothing. A text with fewer words than a shingle is a single one. Rows that repeat
+an id are told apart by their texts; rows equal in both count as one document.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,34 +39,44 @@ SHINGLE = 3
 PERCENT = 85
 BANDS, ROWS = 32, 8
 SKETCH_WORDS = 16
-# Two documents of the least similarity differ in about 38 of 256 samples, and
-# in more than 68 with a chance below one in a million.
-MOST_DIFFERENT = 2 * 68
 MEETINGS, COMPARED = 4, 3
 FEATURES = "n_shingles long, one long, two long, bands array<long>, sketch array<long>, parity array<long>"
 
 
-def shingles(data: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def most_different(percent: int) -> int:
+    """The most ones in the XOR of two sketches to look further.
+
+    Samples of two texts differ as often as the texts do, and each difference flips two
+    bits. More than five deviations above the mean have a chance below one in a million.
+    """
+    apart = 1 - percent / 100
+    return 2 * math.ceil(BANDS * ROWS * apart + 5.2 * math.sqrt(BANDS * ROWS * apart * (1 - apart)))
+
+
+def shingles(data: np.ndarray, text: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of every text, text by text, and where each text's begin."""
     words = find_words(LOWER[data], text)
     hashes = span_hashes(LOWER[data], words.start, words.end)
-    place, each = window_places(words.first, SHINGLE)
-    size = np.diff(words.first)
-    short = np.flatnonzero((size > 0) & (size < SHINGLE))
-    whole = mix(hashes[words.first[short]] + np.where(size[short] == 2, mix(hashes[words.first[short + 1] - 1]), np.uint64(1)))
-    values = np.concatenate((window_hashes(hashes, SHINGLE)[place], whole))
-    owner = np.concatenate((np.repeat(np.arange(len(size)), each), short))
+    place, each = window_places(words.first, size)
+    count = np.diff(words.first)
+    short = np.flatnonzero((count > 0) & (count < size))
+    whole = np.ones(len(short), np.uint64)
+    for i in range(size - 1):
+        more = count[short] > i
+        whole[more] = mix(whole[more] + mix(hashes[words.first[short[more]] + i]))
+    values = np.concatenate((window_hashes(hashes, size)[place], whole))
+    owner = np.concatenate((np.repeat(np.arange(len(count)), each), short))
     _, later = repeats_in_text(values, owner)
     values, owner = values[~later], owner[~later]
     order = np.argsort(owner, kind="stable")
-    return values[order], np.searchsorted(owner[order], np.arange(len(size) + 1))
+    return values[order], np.searchsorted(owner[order], np.arange(len(count) + 1))
 
 
-def set_features(column: pa.Array) -> pa.Array:
+def set_features(column: pa.Array, shingle: int = SHINGLE) -> pa.Array:
     """Size, identity, band keys, odd sketch and parity of every text's set."""
     count, one, two, bands, sketches, parities = [], [], [], [], [], []
     for _, data, text in text_slices(column):
-        values, first = shingles(data, text)
+        values, first = shingles(data, text, shingle)
         size = np.diff(first)
         full = np.flatnonzero(size)
         begin = first[:-1][full]
@@ -106,32 +118,35 @@ def set_features(column: pa.Array) -> pa.Array:
          lists(parities, SKETCH_WORDS)], names=["n_shingles", "one", "two", "bands", "sketch", "parity"])
 
 
-def linked(left: pa.Array, right: pa.Array, percent: int = PERCENT) -> np.ndarray:
+def linked(left: pa.Array, right: pa.Array, percent: int = PERCENT, shingle: int = SHINGLE) -> np.ndarray:
     """Whether the full sets of two texts share ``percent`` of their union, row by row."""
     out = []
     for (_, a, a_text), (_, b, b_text) in zip(text_slices(left, 0), text_slices(right, 0)):
-        one, two = shingles(a, a_text)[0], shingles(b, b_text)[0]
+        one, two = shingles(a, a_text, shingle)[0], shingles(b, b_text, shingle)[0]
         both = len(np.intersect1d(one, two, assume_unique=True))
         out.append(100 * both >= percent * (len(one) + len(two) - both) > 0)
     return np.array(out, bool)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
     """The pairs ``a, b`` of classes whose texts are similar on their full sets."""
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(linked(left, right))
+        return pa.array(linked(left, right, percent, shingle))
 
     rows = (pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("class").alias("b"), F.col("text").alias("right")), "b"))
     return rows.select("a", "b", similar("left", "right").alias("similar")).filter("similar").select("a", "b")
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for every row of ``docs``."""
+def near_copy_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id`` for every row of ``docs``.
+
+    Texts are linked if they share ``percent`` of their shingles of ``shingle`` words.
+    """
     @F.arrow_udf(f"struct<{FEATURES}>")
     def features(texts: pa.Array) -> pa.Array:
-        return set_features(texts)
+        return set_features(texts, shingle)
 
     spark = docs.sparkSession
     same_set = ["n_shingles", "one", "two"]
@@ -153,7 +168,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         wanted = classes.select("class", "text_key").join(wanted, "class").withColumnRenamed("class", "doc_id")
         texts = (with_text_key(docs.select("doc_id", "text")).join(wanted, ["doc_id", "text_key"], "left_semi")
                  .select(F.col("doc_id").alias("class"), "text"))
-        return saved(confirmed(pairs, texts), "copies-links")
+        return saved(confirmed(pairs, texts, percent, shingle), "copies-links")
 
     def open_buckets():
         """Bands whose classes are in more than one component, with ``main``, the smallest."""
@@ -167,8 +182,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     different = ones("x", "y")
     # Sets of too different sizes can't be similar enough.
-    possible = ((different <= MOST_DIFFERENT) & (100 * F.col("size") >= PERCENT * F.col("its_size"))
-                & (100 * F.col("its_size") >= PERCENT * F.col("size")))
+    possible = ((different <= most_different(percent)) & (100 * F.col("size") >= percent * F.col("its_size"))
+                & (100 * F.col("its_size") >= percent * F.col("size")))
     tested, turn = links, 0
     while True:
         # Everyone meets a few others of the bucket, and the most similar are compared.
@@ -195,7 +210,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         turn += 1
 
     member = open_buckets().join(classes.select("class", "parity"), "class")
-    close = (100 + PERCENT) * ones("v", "w") <= (100 - PERCENT) * (F.col("size") + F.col("its_size"))
+    close = (100 + percent) * ones("v", "w") <= (100 - percent) * (F.col("size") + F.col("its_size"))
     # Whoever is still apart is compared with all similar ones of other components.
     apart = member.filter("component <> main").select("band", F.col("class").alias("p"), F.col("sketch").alias("x"), F.col("parity").alias("v"),
                                                          "size", F.col("component").alias("own"))
@@ -211,10 +226,18 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def unique_documents(docs: DataFrame) -> DataFrame:
+def unique_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group of near copies, with the columns of ``docs``."""
-    kept = near_copy_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key").distinct()
-    return join_on(with_text_key(docs), kept, ["doc_id", "text_key"]).drop("text_key")
+    row = ["doc_id", "text_key"]
+    groups = near_copy_groups(docs, shingle, percent).groupBy(*row, "component_id").agg(F.count("*").alias("copies"))
+    least = F.struct("text_key", "copies")
+    kept = saved(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.min(least).alias("least"))
+                 .select("doc_id", "least.*"), "copies-kept")
+    whole = with_text_key(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    once = join_on(whole, kept.filter("copies = 1").drop("copies"), row)
+    # Equal rows differ in nothing that tells which one to keep.
+    again = join_on(whole, kept.filter("copies > 1").drop("copies"), row).dropDuplicates(row)
+    return once.unionByName(again).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,11 +201,14 @@ def with_surrogates(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     # Each plain name has its family name once.
     families = F.array_distinct(F.transform(F.filter("_names", lambda x: ~x["old"].contains(" ")), lambda x: x["old"]))
     plain = F.aggregate(families, F.lit(0), lambda n, name: n + F.regexp_count(F.array_join(between, "\n"), _alone(name)))
-    changed = (join_on(with_text_key(docs.filter(has)), lists, row)
-               .withColumn("n_replaced", F.size("_new") + plain).withColumn("text", text).drop("_new", "_names", "text_key"))
+    whole = with_text_key(docs.filter(has).select(F.struct("*").alias("row"), "doc_id", "text"))
+    changed = join_on(whole, lists, row).select("row", text.alias("new_text"), (F.size("_new") + plain).alias("n_replaced"))
+    new = {"text": F.col("new_text"), "n_replaced": F.col("n_replaced")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.filter(~has).withColumn("n_replaced", F.lit(0)).unionByName(changed)
+        new["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+    columns = dict.fromkeys([*docs.columns, "n_replaced"])
+    return docs.filter(~has).withColumn("n_replaced", F.lit(0)).unionByName(
+        changed.select(*[new.get(name, F.col("row")[name]).alias(name) for name in columns]))
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:

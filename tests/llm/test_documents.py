@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kalam.llm import (bpe, language_model, licenses, mixing, near_copies, nearest, passages, quality, suffixes,
                        surrogates)
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, block string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, text_key string"
 
 
 def table(spark, texts, sources=("a", "b", None)):
@@ -190,7 +190,17 @@ def test_near_copies_equal_brute_force(spark):
     docs = table(spark, texts)
     got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
     assert got == dict(enumerate(group))
-    assert {r.doc_id for r in near_copies.unique_documents(docs).collect()} == set(group)
+
+
+def test_one_document_of_a_group_stays(spark):
+    words = prose(8, 60).split()
+    text, near = " ".join(words), " ".join(words[:30] + ["new"] + words[31:])
+    rows = [(3, text), (3, text), (3, near), (9, text), (5, prose(9, 50)), (None, None), (7, ""), (8, "")]
+    docs = spark.createDataFrame([(i, text, "en", "a", 0, "x", "kept") for i, text in rows], SCHEMA)
+    out = near_copies.unique_documents(docs)
+    assert out.columns == docs.columns
+    assert Counter(r.doc_id for r in out.collect()) == {3: 1, 5: 1, None: 1, 7: 1, 8: 1}
+    assert {r.text_key for r in out.collect()} == {"kept"}
 
 
 def test_tokens_equal_the_library(spark):
