@@ -72,8 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory) when
-    the cluster names one. Otherwise creates a new local folder, registers it
-    as the checkpoint directory and records it in the session conf.
+    the cluster names one. Otherwise creates a new local folder and registers
+    it as the context's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -83,7 +83,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="kalam-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

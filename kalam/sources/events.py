@@ -51,13 +51,16 @@ def typed_records(records: DataFrame) -> DataFrame:
     v = F.col("_v")
     staged = records.select(
         F.col("topic").alias("kafka_topic"), "partition", "offset", "timestamp", "value",
-        F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"end"]'))).alias("_list"))
+        F.sha2("value", 256).alias("_end"))
     # The parser stops after one JSON value and ignores what follows. Within a
-    # list that ends in a known text, only a single value gives two elements.
+    # list that ends in a known text, only a single value gives two elements. The
+    # text is the value's own hash, so no value can close the list itself.
+    staged = staged.withColumn("_list", F.try_parse_json(
+        F.concat(F.lit("["), "value", F.lit(',"'), "_end", F.lit('"]'))))
     w = F.col("_list")
-    single = ((F.variant_get(w, "$[1]", "string") == "end")
+    single = ((F.variant_get(w, "$[1]", "string") == F.col("_end"))
               & F.variant_get(w, "$[2]", "variant").isNull())
-    staged = staged.withColumn("_v", F.when(single, F.variant_get(w, "$[0]", "variant"))).drop("_list")
+    staged = staged.withColumn("_v", F.when(single, F.variant_get(w, "$[0]", "variant"))).drop("_list", "_end")
     typed = staged.select(
         "*", F.schema_of_variant(v).alias("_doc"),
         *[_field_type(v, f).alias(f"_t_{f}") for f in TEXT_FIELDS + ["score", "created_at"]],

@@ -41,7 +41,7 @@ from kalam.sources import pages as page_src
 from kalam.sources.tables import read_table
 from kalam.operators.latest import latest_per_key
 from kalam.streaming import latest_state, sources
-from kalam.streaming.state import ChangeLog, KeyedResult, VersionedAggregate
+from kalam.streaming.state import ChangeLog, Commits, KeyedResult, VersionedAggregate
 
 log = logging.getLogger(__name__)
 
@@ -291,20 +291,24 @@ def replay_history(spark: SparkSession, data_dir: str, view_name: str = "comment
 
 # --- fan-out into both stores ---------------------------------------------------
 
-def stream_fan_out_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fan_out_stores(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                          root: str | None = None) -> DataFrame:
     """Write every log batch to the master store and the processed table.
 
-    Both writes happen in the same batch function; if either raises, the
-    batch fails and is replayed, and both writes are idempotent per batch.
-    Returns the processed table after the whole log.
+    One commit makes both writes of a batch visible, so no reader sees one
+    without the other; if either fails, the batch is replayed. Returns the
+    processed table after the whole log. With an earlier run's ``root`` it goes on
+    from there.
     """
-    root = work_dir(spark, "fan_out")
+    root = root or work_dir(spark, "fan_out")
+    commits = Commits(spark, root)
     master = read_table(spark, data_dir, "master_comments")
-    master_store = ChangeLog(spark, join_path(root, "master"), COMMENT_COLUMNS, ["seq"],
-                             base=master)
+    master_store = ChangeLog(spark, root, COMMENT_COLUMNS, ["seq"], base=master,
+                             commits=commits, name="master")
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    processed_store = ChangeLog(spark, join_path(root, "processed"), PROCESSED_COLUMNS, ["seq"],
-                                base=processed_form(master, loaded_at))
+    processed_store = ChangeLog(spark, root, PROCESSED_COLUMNS, ["seq"],
+                                base=processed_form(master, loaded_at), commits=commits,
+                                name="processed")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["seq"]).persist()
@@ -315,10 +319,11 @@ def stream_fan_out_stores(spark: SparkSession, data_dir: str) -> DataFrame:
                 *[F.col(c) for c in PROCESSED_COLUMNS if c not in ("score", "stored_at")],
                 F.col("score").cast("double").alias("score"),
                 F.lit(stored_at).cast("timestamp").alias("stored_at"), "seq"))
+            commits.commit(batch_id)
         finally:
             rows.unpersist()
 
-    run(sources.log_stream(spark, data_dir), handler, join_path(root, "checkpoint"))
+    run(sources.log_stream(spark, data_dir, max_files), handler, join_path(root, "checkpoint"))
     return processed_store.view().select(*PROCESSED_COLUMNS)
 
 

@@ -1,15 +1,18 @@
 """Stores that streaming jobs update once per micro-batch, idempotently.
 
 Spark replays the last micro-batch after a crash with the same batch id, so
-every write here is keyed by batch id and replaces that batch's earlier
-attempt, and a batch becomes visible only once its commit marker is written.
-
-- ``ChangeLog``: a keyed document store kept as a base table plus one change
-  partition per batch, both bucketed by a hash of the key (the base is
-  copied into that layout once). Its view holds, per key, the change with
-  the largest ordering columns (base rows lose to any change), so the result
-  does not depend on how records were cut into batches; a lookup for a
-  batch's keys reads only the buckets they hash to.
+every write here belongs to a batch id and replaces that batch's earlier
+attempt, and a batch becomes visible only once its commit is written.
+
+- ``ChangeLog``: a keyed document store made of runs. The base is one run, and
+  every batch adds a small one. Runs of about one size are merged into a larger
+  one when there are several, so a store of any age has few of them. A large run
+  is cut into buckets by a hash of the key, as many as its size asks for; a
+  lookup for a batch's keys reads only the buckets they hash to. The view
+  holds, per key, the change with the largest ordering columns (base rows lose
+  to any change), so neither batches nor merges affect the result.
+- ``Commits``: which runs make up each table after each batch. Several stores
+  can share one, and then they advance together or not at all.
 - ``VersionedAggregate``: a small table of additive measures per group,
   rewritten per batch from the previous version plus signed deltas.
 - ``KeyedResult``: a result table merged per batch with the groups a
@@ -18,6 +21,11 @@ attempt, and a batch becomes visible only once its commit marker is written.
 
 from __future__ import annotations
 
+import math
+import re
+import uuid
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +35,13 @@ from kalam.operators.latest import latest_per_key
 from kalam.session import join_path
 
 _MARKER = "batch BIGINT"
+_RUN = "table STRING, path STRING, buckets INT, rows BIGINT"
+
+# The batch that stands for a store's first contents, before any stream.
+BASE_BATCH = -1
+BUCKET_ROWS = 1_000_000
+# So many runs of about one size are merged into one.
+MERGED_RUNS = 6
 
 
 class _Commits:
@@ -48,97 +63,173 @@ class _Commits:
         return sorted(r.batch for r in rows)
 
 
+class Run(NamedTuple):
+    """A part of a store that is written once and never changed."""
+
+    table: str
+    path: str
+    buckets: int
+    rows: int
+
+
+class Commits:
+    """The runs of each table after each batch: one small file per batch.
+
+    Stores stage their new runs; ``commit`` makes all of them visible at once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = join_path(root, "_commits")
+        self.staged: dict[str, list[Run]] = {}
+
+    def _path(self, batch_id: int) -> str:
+        return join_path(self.root, f"b={batch_id}")
+
+    def batches(self) -> list[int]:
+        """Committed batches; only file names are read."""
+        try:
+            files = self.spark.read.schema(_RUN).parquet(self.root).inputFiles()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return sorted({int(re.search(r"/b=(-?\d+)/", f).group(1)) for f in files})
+
+    def runs(self, before: int | None = None) -> dict[str, list[Run]]:
+        """Runs by table after the last batch (before ``before``, if given)."""
+        found = [b for b in self.batches() if before is None or b < before]
+        tables: dict[str, list[Run]] = {}
+        if found:
+            for row in self.spark.read.schema(_RUN).parquet(self._path(found[-1])).collect():
+                tables.setdefault(row.table, []).append(Run(*row))
+        return tables
+
+    def stage(self, table: str, runs: list[Run]) -> None:
+        self.staged[table] = runs
+
+    def commit(self, batch_id: int) -> None:
+        """Make the staged runs visible; other tables keep the runs they had."""
+        tables = self.runs(before=batch_id + (batch_id == BASE_BATCH)) | self.staged
+        rows = [run for runs in tables.values() for run in runs]
+        (self.spark.createDataFrame(rows, _RUN).coalesce(1)
+         .write.mode("overwrite").parquet(self._path(batch_id)))
+        self.staged = {}
+
+
 class ChangeLog:
-    """Latest document per key: base rows, then per-batch change partitions."""
+    """The latest document per key, kept as a base and the changes of each batch.
+
+    Rows are found by ``key``. ``unique`` names the columns that make a document where
+    a key has several. Stores that share ``commits`` need different names. Without
+    one, every ``write`` is a commit of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str, columns: list[str], order: list[str],
                  key: str = "id", base: DataFrame | None = None,
-                 schema: StructType | None = None, buckets: int = 16):
+                 schema: StructType | None = None, bucket_rows: int = BUCKET_ROWS,
+                 commits: Commits | None = None, name: str = "changes",
+                 unique: list[str] | None = None):
         self.spark = spark
-        self.buckets = buckets
-        self.schema = schema
         self.root = root
+        self.unique = unique or [key]
         self.columns = columns
         self.order = order
         self.key = key
         self.base = base
-        self.commits = _Commits(spark, root)
-
-    def _changes_path(self) -> str:
-        return join_path(self.root, "changes")
-
-    def _seeded_base(self) -> DataFrame | None:
-        """The base documents, stored once in the store's bucketed layout.
-
-        The first call writes the base partitioned by key bucket (and marks
-        it done); later lookups read only the buckets their keys touch.
+        self.schema = schema
+        self.bucket_rows = bucket_rows
+        self.name = name
+        self.alone = commits is None
+        self.commits = commits or Commits(spark, root)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
+
+    def _write_run(self, rows: DataFrame, count: int) -> Run:
+        """Store rows under a new path, in buckets of about ``bucket_rows``."""
+        buckets = max(1, math.ceil(count / self.bucket_rows))
+        path = join_path(self.root, self.name, f"run-{uuid.uuid4().hex}")
+        (rows.withColumn("_bucket", self._bucket(buckets)).repartition(buckets, "_bucket")
+         .write.partitionBy("_bucket").parquet(path))
+        return Run(self.name, path, buckets, count)
+
+    def _runs(self, before: int | None = None) -> list[Run]:
+        """Committed runs; the base is stored as the first one when it is first needed."""
+        found = self.commits.runs(before).get(self.name)
+        if found is None and self.base is not None:
+            rows = self.base.select(*self.columns).withColumn("_side", F.lit(0))
+            found = [self._write_run(rows, self.base.count())]
+            kept, self.commits.staged = self.commits.staged, {self.name: found}
+            self.commits.commit(BASE_BATCH)
+            self.commits.staged = kept
+        return found or []
+
+    def _merged(self, runs: list[Run]) -> list[Run]:
+        """The runs, with those of one size merged where there are several."""
+        levels: dict[int, list[Run]] = {}
+        for run in runs:
+            levels.setdefault(int(math.log(max(run.rows, 1), MERGED_RUNS)), []).append(run)
+        for level, same in sorted(levels.items()):
+            if len(same) >= MERGED_RUNS:
+                rows = self._latest(self._read(same)).persist()
+                try:
+                    merged = self._write_run(rows, rows.count())
+                finally:
+                    rows.unpersist()
+                return self._merged([run for run in runs if run not in same] + [merged])
+        return runs
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
+        """Store ``rows`` (columns plus ordering columns) as this batch's changes.
+
+        Earlier batches are final by now, so their runs may be merged. Returns the
+        rows as stored, None if there are none.
         """
-        if self.base is None:
-            return None
-        seeded = join_path(self.root, "base")
-        marks = _Commits(self.spark, seeded)
-        if not marks.committed():
-            (self.base.select(*self.columns).withColumn("_bucket", self._bucket())
-             .write.mode("overwrite").partitionBy("_bucket").parquet(seeded))
-            marks.mark(0)
-        return self.spark.read.parquet(seeded)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store ``rows`` (columns plus ordering columns) as this batch's
-        changes, partitioned by a hash bucket of the key."""
-        # One task per bucket, so a batch adds one file per touched bucket.
-        (rows.select(*self.columns, *[c for c in self.order if c not in self.columns])
-         .withColumn("_bucket", self._bucket())
-         .repartition("_bucket")
-         .write.mode("overwrite").partitionBy("_bucket")
-         .parquet(join_path(self._changes_path(), f"batch={batch_id}")))
-        self.commits.mark(batch_id)
-
-    def changes(self, before: int | None = None) -> DataFrame | None:
-        """Committed change rows, of batches before ``before`` if given."""
-        committed = [b for b in self.commits.committed() if before is None or b < before]
-        if not committed:
-            return None
-        rows = self.spark.read.option("basePath", self._changes_path()).parquet(
-            *[join_path(self._changes_path(), f"batch={b}") for b in committed])
-        return rows.drop("batch")
-
-    def touched_buckets(self, keys: DataFrame) -> list[int]:
-        """Hash buckets of ``keys`` (at most ``buckets`` values)."""
-        return [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+        extra = [c for c in self.order if c not in self.columns]
+        rows = rows.select(*self.columns, *extra).withColumn("_side", F.lit(1)).persist()
+        try:
+            runs = self._merged(self._runs(before=batch_id))
+            count = rows.count()
+            new = [self._write_run(rows, count)] if count else []
+            self.commits.stage(self.name, runs + new)
+        finally:
+            rows.unpersist()
+        if self.alone:
+            self.commits.commit(batch_id)
+        return self._read(new).drop("_side") if new else None
+
+    def _read(self, runs: list[Run], keys: DataFrame | None = None) -> DataFrame:
+        """All rows of ``runs``; with ``keys``, only of the buckets that may hold them."""
+        both = None
+        for run in runs:
+            rows = self.spark.read.parquet(run.path)
+            if keys is not None and run.buckets > 1:
+                touched = [r[0] for r in keys.select(self._bucket(run.buckets)).distinct().collect()]
+                rows = rows.where(F.col("_bucket").isin(touched))
+            rows = rows.drop("_bucket")
+            both = rows if both is None else both.unionByName(rows, allowMissingColumns=True)
+        return both
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        order = [F.col(c).desc_nulls_last() for c in self.order if c in rows.columns]
+        return latest_per_key(rows, self.unique, [F.col("_side").desc(), *order])
 
     def view(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The latest document per key; ``keys`` (one column, the key)
-        restricts the read to those keys, ``before`` to earlier batches."""
-        order_cols = [c for c in self.order if c not in self.columns]
-        touched = self.touched_buckets(keys) if keys is not None else None
-        parts = []
-        base = self._seeded_base()
-        if base is not None:
-            if touched is not None:
-                # Partition pruning: read only the buckets these keys hash to.
-                base = base.where(F.col("_bucket").isin(touched))
-            base = base.select(*self.columns)
-            for c in order_cols:
-                base = base.withColumn(c, F.lit(None))
-            parts.append(base.withColumn("_side", F.lit(0)))
-        changes = self.changes(before)
-        if changes is not None:
-            if touched is not None:
-                changes = changes.where(F.col("_bucket").isin(touched))
-            parts.append(changes.select(*self.columns, *order_cols).withColumn("_side", F.lit(1)))
-        if not parts:
+        """The latest version of every document, with its ordering columns (null for the base).
+
+        ``keys`` (one column, the key) restricts the read to those keys,
+        ``before`` to earlier batches.
+        """
+        runs = self._runs(before)
+        if not runs:
             return self.spark.createDataFrame([], self._empty_schema())
-        both = parts[0]
-        for p in parts[1:]:
-            both = both.unionByName(p, allowMissingColumns=True)
+        rows = self._read(runs, keys)
         if keys is not None:
-            both = both.join(keys.select(self.key).distinct(), self.key, "left_semi")
-        ordering = [F.col("_side").desc()] + [F.col(c).desc_nulls_last() for c in self.order]
-        return latest_per_key(both, [self.key], ordering).drop("_side")
+            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        latest = self._latest(rows).drop("_side")
+        missing = [c for c in self.order if c not in latest.columns]
+        return latest.select("*", *[F.lit(None).alias(c) for c in missing])
 
     def _empty_schema(self) -> StructType:
         if self.schema is not None:
