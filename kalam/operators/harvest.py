@@ -35,6 +35,13 @@ def feed_articles(entries: DataFrame) -> DataFrame:
                  F.max_by(F.col("title"), latest).alias("latest_title")))
 
 
+def article_dates(entries: DataFrame) -> DataFrame:
+    """Per link, the date in its latest feed item: ``article_url, published_at``."""
+    latest = F.struct(F.col("polled_at"), F.col("poll_id"), -F.col("position"))
+    return (entries.groupBy(F.col("link").alias("article_url"))
+            .agg(F.max_by(F.col("published_at"), latest).alias("published_at")))
+
+
 def latest_fetch_ids(pages: DataFrame) -> DataFrame:
     """Per URL, the id of its latest successful fetch (narrow columns only)."""
     good = page_src.successful_fetches(pages).select("url", "fetch_id", "fetched_at")

@@ -13,7 +13,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -31,6 +31,7 @@ ITEM_STRUCT = StructType([
     StructField("position", IntegerType()),
     StructField("link", StringType()),
     StructField("raw_title", StringType()),
+    StructField("raw_date", StringType()),
 ])
 
 PARSED_POLL_SCHEMA = StructType([
@@ -41,7 +42,11 @@ PARSED_POLL_SCHEMA = StructType([
 ])
 
 _ARROW_ITEMS = pa.list_(pa.struct([
-    ("position", pa.int32()), ("link", pa.string()), ("raw_title", pa.string())]))
+    ("position", pa.int32()), ("link", pa.string()), ("raw_title", pa.string()),
+    ("raw_date", pa.string())]))
+
+# RSS dates without their optional weekday, such as '3 Mar 2025 00:00:00 +0000'.
+RSS_DATE = r"^\s*(?:[A-Z][a-z]{2}, )?(\d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2}) (?:GMT|UTC?|Z|([+-]\d{4}))\s*$"
 
 
 def _element_text(el) -> str | None:
@@ -49,7 +54,7 @@ def _element_text(el) -> str | None:
 
 
 def rss_items(body: str) -> list[dict]:
-    """Items of the channel in document order: position, link, raw title.
+    """Items of the channel in document order: position, link, raw title and date.
 
     Raises ``ET.ParseError`` when the body is not well-formed.
     """
@@ -58,7 +63,8 @@ def rss_items(body: str) -> list[dict]:
     if channel is None:
         return []
     return [{"position": i, "link": _element_text(item.find("link")),
-             "raw_title": _element_text(item.find("title"))}
+             "raw_title": _element_text(item.find("title")),
+             "raw_date": _element_text(item.find("pubDate"))}
             for i, item in enumerate(channel.findall("item"), start=1)]
 
 
@@ -86,6 +92,21 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return bodies.mapInArrow(_parse_batches, PARSED_POLL_SCHEMA)
 
 
+def rss_date(text: Column) -> Column:
+    """The instant an RSS date names; null if it is none."""
+    zone = F.regexp_extract(text, RSS_DATE, 2)
+    zoned = F.concat(F.regexp_extract(text, RSS_DATE, 1), F.lit(" "), F.when(zone != "", zone).otherwise("+0000"))
+    return F.when(text.rlike(RSS_DATE), F.try_to_timestamp(zoned, F.lit("d MMM yyyy HH:mm:ss xx")))
+
+
+def dated_entries(parsed: DataFrame) -> DataFrame:
+    """One row per item with a link of every well-formed poll, and when it was published."""
+    return (parsed.where(F.col("parse_error").isNull())
+            .select("poll_id", "polled_at", F.explode("items").alias("it"))
+            .select("poll_id", "polled_at", "it.position", "it.link", rss_date(F.col("it.raw_date")).alias("published_at"))
+            .where(F.col("link").isNotNull()))
+
+
 def feed_entries(parsed: DataFrame) -> DataFrame:
     """One row per item of every well-formed poll, title cleaned."""
     return (parsed.where(F.col("parse_error").isNull())
