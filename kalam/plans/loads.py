@@ -50,11 +50,13 @@ class LastingStores:
             counts = {"observations": rows.count(), "inserted": 0, "replaced": 0, "kept": 0}
             counts |= {r.outcome: r["count"] for r in feed.groupBy("outcome").count().collect()}
             changed = feed.where("outcome <> 'kept'")
-            if counts["inserted"] or counts["replaced"]:
+            new = counts["inserted"] + counts["replaced"]
+            if new:
                 batch = self.commits.batches()[-1] + 1
-                self.master.write(batch, changed)
+                self.master.write(batch, changed, new)
                 stored_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-                self.processed.write(batch, changed.withColumn("score", F.col("score").cast("double")).withColumn("stored_at", stored_at))
+                self.processed.write(batch, changed.withColumn("score", F.col("score").cast("double"))
+                                     .withColumn("stored_at", stored_at), new)
                 self.commits.commit(batch)
             return counts
         finally:

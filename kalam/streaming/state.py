@@ -21,6 +21,7 @@ attempt, and a batch becomes visible only once its commit is written.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import uuid
@@ -35,7 +36,7 @@ from kalam.operators.latest import latest_per_key
 from kalam.session import join_path
 
 _MARKER = "batch BIGINT"
-_RUN = "table STRING, path STRING, buckets INT, rows BIGINT"
+_RUN = "table STRING, path STRING, buckets INT, rows BIGINT, schema STRING"
 
 # The batch that stands for a store's first contents, before any stream.
 BASE_BATCH = -1
@@ -70,40 +71,50 @@ class Run(NamedTuple):
     path: str
     buckets: int
     rows: int
+    schema: str
 
 
 class Commits:
     """The runs of each table after each batch: one small file per batch.
 
-    Stores stage their new runs; ``commit`` makes all of them visible at once.
+    Stores stage their new runs; ``commit`` makes all of them visible at once. There is
+    one writer at a time. To see what another one has committed since, open a new
+    ``Commits``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = join_path(root, "_commits")
         self.staged: dict[str, list[Run]] = {}
+        # What this writer has read or written, so that a batch asks the storage once.
+        self.known: dict[int, dict[str, list[Run]] | None] | None = None
 
     def _path(self, batch_id: int) -> str:
         return join_path(self.root, f"b={batch_id}")
 
     def batches(self) -> list[int]:
-        """Committed batches; only file names are read."""
-        try:
-            files = self.spark.read.schema(_RUN).parquet(self.root).inputFiles()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted({int(re.search(r"/b=(-?\d+)/", f).group(1)) for f in files})
+        """Committed batches; only file names are read, and only once per writer."""
+        if self.known is None:
+            try:
+                files = self.spark.read.schema(_RUN).parquet(self.root).inputFiles()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                files = []
+            self.known = {int(re.search(r"/b=(-?\d+)/", f).group(1)): None for f in files}
+        return sorted(self.known)
 
     def runs(self, before: int | None = None) -> dict[str, list[Run]]:
         """Runs by table after the last batch (before ``before``, if given)."""
         found = [b for b in self.batches() if before is None or b < before]
-        tables: dict[str, list[Run]] = {}
-        if found:
+        if not found:
+            return {}
+        if self.known[found[-1]] is None:
+            tables: dict[str, list[Run]] = {}
             for row in self.spark.read.schema(_RUN).parquet(self._path(found[-1])).collect():
                 tables.setdefault(row.table, []).append(Run(*row))
-        return tables
+            self.known[found[-1]] = tables
+        return self.known[found[-1]]
 
     def stage(self, table: str, runs: list[Run]) -> None:
         self.staged[table] = runs
@@ -111,9 +122,10 @@ class Commits:
     def commit(self, batch_id: int) -> None:
         """Make the staged runs visible; other tables keep the runs they had."""
         tables = self.runs(before=batch_id + (batch_id == BASE_BATCH)) | self.staged
-        rows = [run for runs in tables.values() for run in runs]
-        (self.spark.createDataFrame(rows, _RUN).coalesce(1)
+        rows = json.dumps([run._asdict() for runs in tables.values() for run in runs])
+        (self.spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(rows), f"array<struct<{_RUN}>>")))
          .write.mode("overwrite").parquet(self._path(batch_id)))
+        self.known[batch_id] = tables
         self.staged = {}
 
 
@@ -152,7 +164,7 @@ class ChangeLog:
         path = join_path(self.root, self.name, f"run-{uuid.uuid4().hex}")
         (rows.withColumn("_bucket", self._bucket(buckets)).repartition(buckets, "_bucket")
          .write.partitionBy("_bucket").parquet(path))
-        return Run(self.name, path, buckets, count)
+        return Run(self.name, path, buckets, count, rows.schema.json())
 
     def _runs(self, before: int | None = None) -> list[Run]:
         """Committed runs; the base is stored as the first one when it is first needed."""
@@ -180,17 +192,19 @@ class ChangeLog:
                 return self._merged([run for run in runs if run not in same] + [merged])
         return runs
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
+    def write(self, batch_id: int, rows: DataFrame, count: int | None = None) -> DataFrame | None:
         """Store ``rows`` (columns plus ordering columns) as this batch's changes.
 
-        Earlier batches are final by now, so their runs may be merged. Returns the
-        rows as stored, None if there are none.
+        ``count`` is their number, if it is known. Earlier batches are final by now, so
+        their runs may be merged. Returns the rows as stored, None if there are none.
         """
         extra = [c for c in self.order if c not in self.columns]
-        rows = rows.select(*self.columns, *extra).withColumn("_side", F.lit(1)).persist()
-        try:
-            runs = self._merged(self._runs(before=batch_id))
+        rows = rows.select(*self.columns, *extra).withColumn("_side", F.lit(1))
+        runs = self._merged(self._runs(before=batch_id))
+        if count is None:
+            rows = rows.persist()
             count = rows.count()
+        try:
             new = [self._write_run(rows, count)] if count else []
             self.commits.stage(self.name, runs + new)
         finally:
@@ -203,7 +217,7 @@ class ChangeLog:
         """All rows of ``runs``; with ``keys``, only of the buckets that may hold them."""
         both = None
         for run in runs:
-            rows = self.spark.read.parquet(run.path)
+            rows = self.spark.read.schema(StructType.fromJson(json.loads(run.schema))).parquet(run.path)
             if keys is not None and run.buckets > 1:
                 touched = [r[0] for r in keys.select(self._bucket(run.buckets)).distinct().collect()]
                 rows = rows.where(F.col("_bucket").isin(touched))
