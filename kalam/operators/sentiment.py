@@ -10,8 +10,8 @@ Scoring is a chain of built-in expressions and joins (no Python per row):
 2. ``pad``: exactly ``maxlen`` ids, zeros in front, long inputs keep their
    last ids.
 3. ``predict``: a linear model, the per-class bias plus the sum of each
-   token's class weights. The weights become dense arrays indexed by token id
-   (bounded by ``MAX_LOOKUP_ENTRIES``), so each lookup is O(1).
+   token's class weights. Up to ``MAX_LOOKUP_ENTRIES`` the weights become dense
+   arrays indexed by token id, so each lookup is O(1); beyond, they are joined.
 4. ``label``: the class with the highest score, the earlier class on a tie.
 """
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalam.functions.text import TOKEN_FILTERS, tokenize
+from kalam.functions.text import tokenize
 from kalam.operators.sequence import global_rank
 from kalam.schema import LABELS
 
@@ -29,10 +29,6 @@ from kalam.schema import LABELS
 MAX_LOOKUP_ENTRIES = 2_000_000
 
 
-class LookupTooLarge(ValueError):
-    pass
-
-
 def _vocab(vocabulary: DataFrame, num_words: int | None) -> DataFrame:
     vocab = vocabulary.select("word", "token_id")
     if num_words is not None:
@@ -77,15 +73,16 @@ def _long_array(values: list[int]) -> Column:
     return F.expr("array(" + ", ".join(f"{int(v)}L" for v in values) + ")")
 
 
-def weight_arrays(weights: DataFrame) -> tuple[list[int], list[Column]]:
+def weight_arrays(weights: DataFrame) -> tuple[list[int], list[Column]] | None:
     """Bias (token 0) and one dense ``array<bigint>`` of weights per class.
 
     Element ``i`` (0-based) holds the weight of token id ``i``; ids missing
-    from the table weigh 0. The largest id is checked before collecting.
+    from the table weigh 0. The largest id is checked before collecting: None if
+    the arrays would be too large.
     """
     top = weights.agg(F.max("token_id")).first()[0]
     if top is not None and top >= MAX_LOOKUP_ENTRIES:
-        raise LookupTooLarge(f"token id {top} exceeds {MAX_LOOKUP_ENTRIES}")
+        return None
     size = (top or 0) + 1
     dense = {c: [0] * size for c in LABELS}
     for r in weights.where(F.col("token_id") >= 0).collect():
@@ -110,6 +107,17 @@ def linear_scores(padded: Column, bias: list[int], arrays: list[Column]) -> Colu
                      for b, w in zip(bias, arrays)])
 
 
+def joined_scores(encoded: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+    """Add ``scores`` as ``linear_scores`` gives them, by a join with weights of any number."""
+    ids = encoded.select(key, F.explode("padded").alias("token_id")).where(F.col("token_id") > 0)
+    names = [f"w_{c}" for c in LABELS]
+    sums = ids.join(weights, "token_id").groupBy(key).agg(F.array(*[F.coalesce(F.sum(n), F.lit(0)) for n in names]).alias("_sums"))
+    bias = weights.where("token_id = 0").agg(F.array(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint") for n in names]).alias("_bias"))
+    none = F.array_repeat(F.lit(0).cast("bigint"), len(LABELS))
+    return (encoded.join(sums, key, "left").crossJoin(F.broadcast(bias))
+            .withColumn("scores", F.zip_with("_bias", F.coalesce("_sums", none), lambda a, b: a + b)).drop("_sums", "_bias"))
+
+
 def argmax_label(scores: Column) -> Column:
     """Label of the highest score; the earliest class wins a tie."""
     return F.element_at(F.array(*[F.lit(x) for x in LABELS]),
@@ -120,7 +128,7 @@ class LinearSentimentModel:
     """Tokenizer vocabulary plus a linear weight table, loaded once.
 
     The weight arrays are built on construction and reused for every
-    DataFrame the model scores.
+    DataFrame the model scores; weights too many for that are joined.
     """
 
     def __init__(self, vocabulary: DataFrame, weights: DataFrame, maxlen: int = 100,
@@ -128,7 +136,8 @@ class LinearSentimentModel:
         self.vocabulary = vocabulary
         self.maxlen = maxlen
         self.num_words = num_words
-        self.bias, self.arrays = weight_arrays(weights)
+        self.weights = weights
+        self.dense = weight_arrays(weights)
         self.vocab_fits = _fits(_vocab(vocabulary, num_words))
 
     def encoded(self, df: DataFrame, text_col: str = "user_comment", key: str = "id") -> DataFrame:
@@ -136,10 +145,12 @@ class LinearSentimentModel:
 
     def scored(self, df: DataFrame, text_col: str = "user_comment", key: str = "id") -> DataFrame:
         """Add ``token_ids``, ``padded``, ``scores`` and ``model_sentiment``."""
-        enc = self.encoded(df, text_col, key)
-        return (enc.withColumn("padded", pad_ids(F.col("token_ids"), self.maxlen))
-                .withColumn("scores", linear_scores(F.col("padded"), self.bias, self.arrays))
-                .withColumn("model_sentiment", argmax_label(F.col("scores"))))
+        enc = self.encoded(df, text_col, key).withColumn("padded", pad_ids(F.col("token_ids"), self.maxlen))
+        if self.dense:
+            enc = enc.withColumn("scores", linear_scores(F.col("padded"), *self.dense))
+        else:
+            enc = joined_scores(enc, self.weights, key)
+        return enc.withColumn("model_sentiment", argmax_label(F.col("scores")))
 
 
 # --- fitting -----------------------------------------------------------------
@@ -162,53 +173,41 @@ def build_vocabulary(spark: SparkSession, texts: DataFrame, text_col: str = "tex
     return ranked.select("word", "token_id", "word_count")
 
 
-def tokenizer_sql() -> str:
-    """The tokenizer as a Spark SQL expression over a ``text`` column, for
-    pipelines that must carry their own text handling when saved."""
-    escaped = (TOKEN_FILTERS.replace("\\", "\\\\").replace("'", "\\'")
-               .replace("\t", "\\t").replace("\n", "\\n"))
-    spaces = " " * len(TOKEN_FILTERS)
-    return (f"filter(split(translate(lower(coalesce(text, '')), '{escaped}', '{spaces}'), ' '),"
-            f" w -> w != '')")
-
+def exact_labels(df: DataFrame, col: str) -> DataFrame:
+    return df.where(F.col(col).isin(*LABELS))
 
-def label_index(col: Column) -> Column:
-    """0, 1, 2 for negative, neutral, positive; null for any other label."""
-    return (F.array_position(F.array(*[F.lit(x) for x in LABELS]), col) - 1).cast("double")
 
+def word_counts(train: DataFrame, text_col: str = "text", label_col: str = "label") -> DataFrame:
+    """A naive Bayes classifier as a table: how often each word occurs under each label.
 
-def exact_labels(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isin(*LABELS))
+    ``train`` holds only exact labels. All words count. The row of the empty word,
+    which no text has, holds the number of texts per label.
+    """
+    words = F.concat(F.array(F.lit("")), tokenize(F.col(text_col)))
+    return (train.select(F.col(label_col).alias("_label"), F.explode(words).alias("word"))
+            .groupBy("word").agg(*[F.count_if(F.col("_label") == x).alias(x) for x in LABELS]))
 
 
-def train_classifier(train: DataFrame, text_col: str = "text", label_col: str = "label",
-                     min_df: float = 2.0, smoothing: float = 1.0):
-    """Fit tokenizer + bag of words + multinomial naive Bayes on ``train``.
+def predict_labels(counts: DataFrame, df: DataFrame, text_col: str = "text",
+                   key: str = "sample_id", smoothing: float = 1.0) -> DataFrame:
+    """Add ``predicted`` (a label name) to the rows of ``df``, unique on ``key``.
 
-    ``train`` holds only exact labels. Returns a ``PipelineModel`` whose
-    stages include the tokenizer and the fitted vocabulary, so it saves and
-    reloads as one unit.
+    The words of the texts are joined with the stored counts, so a vocabulary of any
+    size can be used. Words never seen in training say nothing.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer, SQLTransformer
-
-    rows = train.select(F.col(text_col).alias("text"),
-                        label_index(F.col(label_col)).alias("label"))
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {tokenizer_sql()} AS words FROM __THIS__"),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=min_df),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
-                   modelType="multinomial"),
-    ]
-    return Pipeline(stages=stages).fit(rows)
-
-
-def predict_labels(model, df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``predicted`` (a label name) using a fitted classifier pipeline."""
-    scored = model.transform(df.withColumn("text", F.col(text_col)))
-    names = F.array(*[F.lit(x) for x in LABELS])
-    return scored.withColumn("predicted", F.element_at(names, (F.col("prediction") + 1).cast("int")))
+    real = F.col("word") != ""
+    sizes = counts.agg(F.count_if(real).alias("_kinds"), *[
+        F.sum(F.when(real, F.col(x))).alias(f"_words_{x}") for x in LABELS], *[
+        F.max(F.when(~real, F.col(x))).alias(f"_texts_{x}") for x in LABELS])
+    words = df.select(key, F.explode(tokenize(F.col(text_col))).alias("word"))
+    known = words.join(counts, "word").crossJoin(F.broadcast(sizes))
+    sums = known.groupBy(key).agg(*[
+        F.sum(F.ln((F.col(x) + smoothing) / (F.coalesce(f"_words_{x}", F.lit(0)) + smoothing * F.col("_kinds")))).alias(f"_sum_{x}")
+        for x in LABELS])
+    # A label without texts can't be chosen.
+    scores = F.array(*[F.coalesce(F.ln(f"_texts_{x}"), F.lit(float("-inf"))) + F.coalesce(f"_sum_{x}", F.lit(0.0)) for x in LABELS])
+    return (df.join(sums, key, "left").crossJoin(F.broadcast(sizes))
+            .select(*df.columns, argmax_label(scores).alias("predicted")))
 
 
 def class_metrics(predictions: DataFrame, label_col: str = "label",

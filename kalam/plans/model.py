@@ -2,9 +2,8 @@
 evaluate classifiers.
 
 The scoring jobs use the fitted tokenizer (``vocabulary``) and the linear
-model (``token_weights``) stored in ``data_dir``; the training jobs fit a
-bag-of-words naive Bayes pipeline with Spark MLlib and save it with its
-vocabulary.
+model (``token_weights``) stored in ``data_dir``; the training jobs
+count the words of each label and store the counts as a naive Bayes classifier.
 """
 
 from __future__ import annotations
@@ -83,13 +82,10 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return usable.where(~S.held_out()), usable.where(S.held_out())
 
 
-def train_and_save(spark: SparkSession, train: DataFrame, model_dir: str):
-    """Fit the classifier, save it, and return the reloaded pipeline."""
-    from pyspark.ml import PipelineModel
-
-    model = S.train_classifier(train)
-    model.write().overwrite().save(model_dir)
-    return PipelineModel.load(model_dir)
+def train_and_save(spark: SparkSession, train: DataFrame, model_dir: str) -> DataFrame:
+    """Count the words of each label, store the counts, and return them as stored."""
+    S.word_counts(train).write.mode("overwrite").parquet(model_dir)
+    return spark.read.parquet(model_dir)
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,9 +111,10 @@ def harvest_feed_comments(spark: SparkSession, data_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Scrape job: every comment of every feed article's latest page.
 
-    Malformed polls and failed fetches go to quarantine tables, the scraped
-    comments are written as a table, and comments per article and in total
-    are logged. Returns the scraped table as written.
+    Malformed polls and failed fetches go to quarantine tables, and the scraped
+    comments are written as a table. Comments per article are written beside it,
+    as there may be too many articles for a log; the totals are logged. Returns
+    the scraped table as written.
     """
     out = output_dir or work_dir(spark, "harvest")
     polls = read_table(spark, data_dir, "feed_polls")
@@ -127,8 +128,10 @@ def harvest_feed_comments(spark: SparkSession, data_dir: str,
     scraped = hv.harvest(spark, articles, pages)
     scraped.write.mode("overwrite").parquet(join_path(out, "scraped_comments"))
     result = spark.read.parquet(join_path(out, "scraped_comments"))
-    per_article = result.groupBy("article_url").agg(F.count(F.lit(1)).alias("comments"))
-    summary = per_article.agg(F.count(F.lit(1)).alias("articles"),
+    per_article = join_path(out, "comments_per_article")
+    (result.groupBy("article_url").agg(F.count(F.lit(1)).alias("comments"))
+     .write.mode("overwrite").parquet(per_article))
+    summary = spark.read.parquet(per_article).agg(F.count(F.lit(1)).alias("articles"),
                               F.sum("comments").alias("comments")).first()
     log.info("harvest: %s comments from %s articles", summary["comments"], summary["articles"])
     return result

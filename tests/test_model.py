@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,18 +74,47 @@ def training(spark, sf01):
 
 
 def test_trained_model_accuracy_and_reload(spark, training, scratch_dir):
-    from pyspark.ml import PipelineModel
+    from kalam.plans.model import train_and_save
 
     train, test = training
-    model = S.train_classifier(train)
-    path = os.path.join(scratch_dir, "model")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    fresh = S.predict_labels(model, test).select("sample_id", "predicted")
-    again = S.predict_labels(reloaded, test).select("sample_id", "label", "predicted")
+    model = train_and_save(spark, train, os.path.join(scratch_dir, "model"))
+    seen = train.select(F.explode(S.tokenize(F.col("text"))).alias("word")).distinct().count()
+    assert model.where("word <> ''").count() == seen
+    fresh = S.predict_labels(S.word_counts(train), test).select("sample_id", "predicted")
+    again = S.predict_labels(model, test).select("sample_id", "label", "predicted")
     assert sorted(fresh.collect()) == sorted(again.select("sample_id", "predicted").collect())
     accuracy = again.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     assert accuracy >= 0.7
     metrics = S.class_metrics(again).collect()
     assert sum(m.recall for m in metrics) / 3 >= 0.6
     assert sum(m.support for m in metrics) == test.count()
+
+
+def test_bayes_equals_brute_force(spark):
+    # Made-up comments; the label neutral has none.
+    train = [("good good day", "positive"), ("bad day", "negative"), ("bad bad night", "negative"), ("", "positive")]
+    texts = ["good", "bad", "day night", "unseen", "", "good bad bad"]
+    counts = {x: Counter(w for t, y in train if y == x for w in t.split()) for x in ("negative", "positive")}
+    kinds = len(set(counts["negative"]) | set(counts["positive"]))
+
+    def score(text, x):
+        size = sum(counts[x].values()) + kinds
+        return math.log(2) + sum(math.log((counts[x][w] + 1) / size) for w in text.split() if any(c[w] for c in counts.values()))
+    want = [max(("negative", "positive"), key=lambda x, t=t: score(t, x)) for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "sample_id int, text string")
+    model = S.word_counts(spark.createDataFrame(train, "text string, label string"))
+    assert [r.predicted for r in S.predict_labels(model, df).orderBy("sample_id").collect()] == want
+
+
+def test_joined_weights_give_the_same_scores(spark, sf01, monkeypatch):
+    from kalam.sources.tables import read_table
+
+    tables = [read_table(spark, sf01, name) for name in ("vocabulary", "token_weights")]
+    texts = read_table(spark, sf01, "training_comments").where("sample_id % 20 = 0")
+
+    def scores():
+        scored = S.LinearSentimentModel(*tables).scored(texts, "text", "sample_id")
+        return sorted((r.sample_id, r.scores, r.model_sentiment) for r in scored.collect())
+    dense = scores()
+    monkeypatch.setattr(S, "MAX_LOOKUP_ENTRIES", 100)
+    assert scores() == dense
