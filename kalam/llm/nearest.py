@@ -7,12 +7,14 @@ bound, many short ones a close one. A pair goes on to the next resolution only
 while its bound reaches the query's k-th best score so far; what is left is
 computed exactly. No pair that could be among the best is ever dropped.
 
-Queries go out in blocks of at most ``BLOCK_BYTES``, which bounds what is
-broadcast; every task compares its rows with the block and returns k rows per
-query. Scores among the block's own queries give the first k-th best score.
+Queries go out in blocks of at most ``BLOCK_BYTES``, which bounds what the driver
+holds and broadcasts; every task compares its rows with the block and returns k
+rows per query. The first k-th best score of each query comes from a comparison
+with a few rows, made in tasks too. However many queries a block has, a task
+looks at ``CELLS`` pairs at a time.
 
 Vectors are scaled to whole numbers, ``floor(256 * x)``, so scores are exact.
-Vectors that are null, or hold null or non-finite components, take no part;
+Vectors that are null, lack an id, or hold null or non-finite components, take no part;
 shorter vectors count as padded with zeros. Rows that repeat an id are all
 candidates, but none for a query of its own id.
 """
@@ -32,7 +34,8 @@ BEST = 5
 SCALE = 256
 EVERY = 50
 BLOCK_BYTES = 16 << 20
-CHUNK_ROWS = 2048
+CELLS = 4 << 20
+FIRST_ROWS = 1024
 SEGMENTS = (1, 4, 16)
 FOUND = "query_id long, vec_id long, score long"
 
@@ -64,23 +67,44 @@ def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def search(queries: tuple[np.ndarray, np.ndarray], rows: tuple[np.ndarray, np.ndarray], floor: np.ndarray,
-           k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Ids and scores of the k best rows for every query; ``floor`` is a score that k rows are known to reach."""
+           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query numbers, ids and scores of up to k best rows per query.
+
+    ``floor`` is a score that k rows are known to reach; it is raised where these do.
+    """
     names, x = rows
     own, q = queries
     bounds = [(resolution(q, n), resolution(x, n)) for n in SEGMENTS if n < q.shape[1]]
     coarse = bounds[0][0] @ bounds[0][1].T if bounds else np.full((len(q), len(x)), np.inf)
-    out = []
-    for i in range(len(q)):
-        left = np.flatnonzero((coarse[i] * (1 + 1e-9) + 1e-3 >= floor[i]) & (names != own[i]))
+    near = (coarse * (1 + 1e-9) + 1e-3 >= floor[:, None]) & (names != own[:, None])
+    found = [(np.zeros(0, np.int64),) * 3]
+    for i in np.flatnonzero(near.any(axis=1)):
+        left = np.flatnonzero(near[i])
         for mine, theirs in bounds[1:]:
             left = left[theirs[left] @ mine[i] * (1 + 1e-9) + 1e-3 >= floor[i]]
         scores = x[left] @ q[i]
+        left, scores = left[scores >= floor[i]], scores[scores >= floor[i]]
         best = best_of(scores, names[left], k)
-        out.append((names[left][best], scores[best]))
+        found.append((np.full(len(best), i), names[left][best], scores[best].astype(np.int64)))
         if len(best) == k:
-            floor[i] = max(floor[i], scores[best[-1]])
-    return out
+            floor[i] = scores[best[-1]]
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def with_floor(queries: DataFrame, table: DataFrame, width: int, k: int) -> DataFrame:
+    """Add ``floor``, a score that k rows reach for the query; the few rows looked at here spare later work, no row is left out for them."""
+    few = table.select("vec_id", "embedding").limit(FIRST_ROWS).toArrow().combine_chunks()
+    ids, x = vectors(few["vec_id"].combine_chunks(), few["embedding"].combine_chunks(), width)
+
+    @F.arrow_udf("double")
+    def kth_score(names: pa.Array, embeddings: pa.Array) -> pa.Array:
+        out = np.full(len(names), -np.inf)
+        for low in range(0, len(names) if len(ids) >= k else 0, CELLS // FIRST_ROWS):
+            at, q = vectors(pa.array(np.arange(low, len(names))[:CELLS // FIRST_ROWS]), embeddings[low:low + CELLS // FIRST_ROWS], width)
+            own = names.to_numpy(zero_copy_only=False)[at]
+            out[at] = np.partition(np.where(ids == own[:, None], -np.inf, q @ x.T), -k, axis=1)[:, -k]
+        return pa.array(out)
+    return queries.withColumn("floor", kth_score("vec_id", "embedding"))
 
 
 def nearest(table: DataFrame, queries: DataFrame, k: int = BEST, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -89,33 +113,30 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = BEST, block_bytes: in
     Both have ``vec_id`` and ``embedding``.
     """
     spark = table.sparkSession
+    table, queries = table.filter("vec_id is not null"), queries.filter("vec_id is not null")
     width = table.agg(F.max(F.size("embedding"))).first()[0] or 0
     width = max(width, queries.agg(F.max(F.size("embedding"))).first()[0] or 0, 1)
     blocks = queries.count() * width * 8 // block_bytes + 1
-    dealt = saved(queries.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")), "nearest-queries")
+    dealt = saved(with_floor(queries.select("vec_id", "embedding"), table, width, k)
+                  .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), "nearest-queries")
     found = None
     for block in range(blocks):
-        own = dealt.filter(F.col("block") == block).select("vec_id", "embedding").toArrow().combine_chunks()
-        ids, x = vectors(own["vec_id"].combine_chunks(), own["embedding"].combine_chunks(), width)
-        order = np.argsort(ids, kind="stable")
-        ids, x = ids[order], x[order]
-        known = search((ids, x), (ids, x), np.full(len(ids), -np.inf), k)
-        floor = np.array([scores[-1] if len(scores) == k else -np.inf for _, scores in known])
-        shared = spark.sparkContext.broadcast((ids, x, floor))
+        own = dealt.filter(F.col("block") == block).toArrow().combine_chunks()
+        at, x = vectors(pa.array(np.arange(len(own))), own["embedding"].combine_chunks(), width)
+        shared = spark.sparkContext.broadcast((own["vec_id"].to_numpy()[at], x, own["floor"].to_numpy()[at]))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, x, floor = shared.value
             floor = floor.copy()
+            step = max(CELLS // max(len(ids), 1), 1)
             for batch in batches:
-                for low in range(0, batch.num_rows, CHUNK_ROWS):
-                    part = batch.slice(low, CHUNK_ROWS)
-                    best = search((ids, x), vectors(part["vec_id"], part["embedding"], width), floor, k)
-                    yield pa.record_batch({
-                        "query_id": pa.array(np.repeat(ids, [len(names) for names, _ in best]), pa.int64()),
-                        "vec_id": pa.array(np.concatenate([np.zeros(0, np.int64), *[names for names, _ in best]]), pa.int64()),
-                        "score": pa.array(np.concatenate([np.zeros(0), *[scores for _, scores in best]]).astype(np.int64))})
-
-        part = table.select("vec_id", "embedding").mapInArrow(compare, FOUND)
+                for low in range(0, batch.num_rows, step):
+                    part = batch.slice(low, step)
+                    query, near, scores = search((ids, x), vectors(part["vec_id"], part["embedding"], width), floor, k)
+                    yield pa.record_batch({"query_id": pa.array(ids[query], pa.int64()), "vec_id": pa.array(near, pa.int64()), "score": pa.array(scores)})
+
+        part = saved(table.select("vec_id", "embedding").mapInArrow(compare, FOUND), "nearest-found")
+        shared.destroy()
         found = part if found is None else found.unionByName(part)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", place).filter(F.col("rank") <= k)

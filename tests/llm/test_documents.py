@@ -119,6 +119,21 @@ def test_nearest_equals_all_scores(spark):
         assert [(-r.score, r.vec_id) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == best
 
 
+def test_many_queries_with_ties_are_compared_in_tasks_only(spark, monkeypatch):
+    # As many queries as rows, and scores that often tie.
+    rows = [(i, [float(x) for x in np.random.default_rng(i).integers(0, 3, 6)]) for i in range(300)]
+    vectors = spark.createDataFrame([*rows, (None, [2.0] * 6)], "vec_id long, embedding array<double>")
+    sizes = []
+    plain = nearest.best_of
+    monkeypatch.setattr(nearest, "best_of", lambda *args: sizes.append(1) or plain(*args))
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest.nearest(vectors, vectors, 3).collect()}
+    x = np.floor(256 * np.array([v for _, v in rows])).astype(int)
+    for i, scores in enumerate(x @ x.T):
+        best = [j for j in np.lexsort((np.arange(300), -scores)) if j != i][:3]
+        assert [got[i, rank] for rank in (1, 2, 3)] == [(j, scores[j]) for j in best]
+    assert not sizes  # nothing is compared in this process
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_repeats_equal_brute_force(spark, texts, by_word):
     size = passages.WINDOW if by_word else suffixes.WINDOW
