@@ -1,14 +1,19 @@
 """Replace personal data by surrogates of the same kind.
 
 Detected entities (e-mail addresses, phone, card and account numbers, IP
-addresses, access tokens, and names after a form of address) are replaced by
-made-up ones that look alike: digits stay digits, letters keep their case and
-script, names keep their gender, separators stay where they are. The surrogate
+addresses, access tokens, and names after a form of address or with a common
+given name) are replaced by made-up ones that look alike: digits stay digits,
+letters keep their case and script, names keep their gender, separators stay
+where they are, and check digits of cards and accounts stay right. The surrogate
 depends on a secret key and on the entity alone. So one person's address reads
 the same in every document and spelling, and two never become one: surrogates
 that meet each other or a real entity are drawn again. Given names are drawn
-within their family name, as double names once the single ones are taken. A name
-found after a form of address is also replaced where its document has it without.
+within their family name, and both are double names once the single ones are taken.
+A name found in a document is also replaced where that has the family name alone,
+save that names which are ordinary words stay in longer ones ("White House").
+
+The key is a setting of the session, ``spark.kalam.surrogateKey``. Without it each
+session draws its own, so surrogates of different sessions can't be matched.
 
 Everything runs as DataFrame functions. Only distinct entities take part in
 drawing surrogates, and only documents with entities are shuffled.
@@ -19,18 +24,49 @@ by id and text. Columns other than ``text`` and ``n_chars`` stay as they are.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalam.llm.tables import join_on, read, saved, with_text_key
 
-# Forms of address and first names by gender, in Latin and Cyrillic script.
-ADDRESS = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"],
-           "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]}
+KEY_SETTING = "spark.kalam.surrogateKey"
+
+# Forms of address by gender.
+ADDRESS = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"],
+           "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]}
+# Given names to draw from, by gender and script.
 NAMES = {("f", "latin"): ["Ada", "Clara", "Elena", "Greta", "Irene", "Julia", "Laura", "Marta", "Nora", "Paula", "Rosa", "Vera"],
          ("m", "latin"): ["Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Jonas", "Leon", "Martin", "Oscar", "Paul", "Victor"],
          ("f", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
-         ("m", "cyrillic"): ["Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел"]}
+         ("m", "cyrillic"): ["Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел"],
+         ("f", "greek"): ["Άννα", "Ειρήνη", "Ελένη", "Μαρία", "Σοφία"],
+         ("m", "greek"): ["Γιώργος", "Δημήτρης", "Νίκος", "Πέτρος", "Σπύρος"]}
+# More given names that mark a person without a form of address.
+COMMON_NAMES = {"f": ["Alice", "Amanda", "Andrea", "Angela", "Anna", "Anne", "Barbara", "Carmen", "Caroline", "Catherine", "Claudia",
+                      "Emily", "Emma", "Eva", "Hannah", "Helen", "Isabel", "Jennifer", "Jessica", "Karen", "Katharina", "Linda", "Lisa",
+                      "Lucia", "Maria", "Marie", "Mary", "Monika", "Nicole", "Patricia", "Rachel", "Sabine", "Sandra", "Sarah", "Sofia",
+                      "Sophie", "Susan", "Teresa", "Ursula"],
+                "m": ["Alexander", "Andreas", "Andrew", "Antonio", "Carlos", "Charles", "Christian", "Daniel", "Edward", "Francisco",
+                      "Frank", "George", "Hans", "Henry", "James", "Jan", "Jean", "John", "José", "Joseph", "Juan", "Karl", "Kevin",
+                      "Klaus", "Luis", "Manuel", "Michael", "Miguel", "Nicolas", "Patrick", "Pedro", "Peter", "Pierre", "Richard",
+                      "Robert", "Stefan", "Steven", "Thomas", "William", "Wolfgang"]}
+# Beginnings and endings of made-up family names.
+FAMILIES = {"latin": (["alder", "berg", "birk", "brand", "cal", "dorn", "eller", "falk", "gart", "hart", "hol", "kest", "lind", "mar", "nor",
+                       "ost", "rein", "sand", "tal", "wes"],
+                      ["au", "beck", "by", "dale", "en", "feld", "ham", "holm", "ing", "land", "ley", "low", "man", "ner", "sen", "son",
+                       "stein", "ton", "well", "wick"]),
+            "cyrillic": (["бел", "вол", "гор", "дуб", "жар", "зим", "кор", "лас", "мор", "нев", "рос", "сол", "тар", "чер"],
+                         ["енко", "ик", "инский", "ко", "ович", "ук", "чук"]),
+            "greek": (["αλεξ", "βασιλ", "δημ", "θεοδωρ", "καλ", "λαμπρ", "μαρκ", "νικολ", "παπ", "στεφαν"],
+                      ["ακης", "ατος", "ιδης", "ογλου", "οπουλος", "ου"])}
+SCRIPTS = {"latin": r"\p{IsLatin}", "cyrillic": r"\p{IsCyrillic}", "greek": r"\p{IsGreek}"}
+# Family names that are ordinary words; beside another capitalised word they name no person.
+WORD_NAMES = ["Banks", "Bell", "Best", "Bird", "Bishop", "Black", "Brown", "Bush", "Church", "Cook", "Cross", "Day", "Field", "Ford", "Fox",
+              "Gold", "Grand", "Gray", "Green", "Gross", "Hall", "Hill", "House", "King", "Klein", "Lake", "Law", "Little", "Long", "Love",
+              "May", "North", "Page", "Park", "Power", "Price", "Rich", "Rose", "Short", "Silver", "South", "Stone", "West", "White",
+              "Winter", "Wolf", "Wood", "Woods", "Young"]
 
 EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}"
 SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?:[0-9]*[A-Fa-f])[A-Fa-f0-9]{30,}(?![A-Za-z0-9])"
@@ -40,20 +76,35 @@ PHONE = r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .\-]?(?:\([0-9]{1,4}\)[ .\-]?)?[0-9]{2,
 NUMBER = (r"(?<![0-9A-Za-z])(?:\([0-9]{3}\) ?[0-9]{3}[ .\-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[.\-][0-9]{3}[.\-][0-9]{4}"
           r"|(?:[0-9]{4}[ \-]){3}[0-9]{4}|[0-9]{9,19})(?![0-9A-Za-z])")
 ACCOUNT = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
-NAME = r"\b(?:" + "|".join(ADDRESS["f"] + ADDRESS["m"]) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+TITLE = "(?:" + "|".join(ADDRESS["f"] + ADDRESS["m"]) + r")\.? "
+FEMALE, MALE = [[name for (own, _), names in NAMES.items() if own == gender for name in names] + COMMON_NAMES[gender] for gender in "fm"]
+PERSON = r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:" + "|".join(FEMALE + MALE) + r") \p{Lu}\p{Ll}+"
+NAME = rf"(?:(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}]){TITLE}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?|{PERSON})"
 KINDS = {"email": EMAIL, "secret": SECRET, "ip": IP, "phone": PHONE, "account": ACCOUNT, "number": NUMBER, "name": NAME}
 ENTITY = "|".join(KINDS.values())
 
 # A character is replaced by one of its own class.
-CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
+CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+           "αεηιουω", "βγδζθκλμνξπρστφχψ", "աբգդեզէըթժիլխծկհձղճմյնշոչպջռսվտրցփքօֆ")
 HEX_CLASSES = ("0123456789", "abcdef")
 ROUNDS_BEFORE_LONGER = 8
-FORM = r"^\p{L}+\.? "
+DOUBLE_NAMES_AFTER = 2
+FORM = f"^{TITLE}"
+ALPHANUMERIC = "0123456789abcdefghijklmnopqrstuvwxyz"
+
+
+def secret_key(spark: SparkSession) -> str:
+    """The key that the session names, or one drawn for it and kept there."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def has_entity(text: Column) -> Column:
     """Whether a text holds an entity; a quick look for the marks of one spares most texts the long pattern."""
-    marks = text.rlike("[0-9@]")
+    marks = text.rlike("[0-9@]") | text.rlike(PERSON)
     for form in ADDRESS["f"] + ADDRESS["m"]:
         marks = marks | text.contains(form)
     return F.coalesce(marks & text.rlike(ENTITY), F.lit(False))
@@ -106,16 +157,42 @@ def draw(key: str, attempt: int) -> tuple[Column, Column]:
         picks = [F.element_at(F.array(*[F.lit(name.lower()) for name in names]), (F.conv(F.substring("code", 8 * i + 1, 6), 16, 10).cast("long") % len(names) + 1).cast("int"))
                  for i in range(min(1 + attempt // ROUNDS_BEFORE_LONGER, 16))]
         return F.concat_ws("-", *picks)
+
+    def family(starts, ends):
+        parts = [F.concat(*[F.element_at(F.array(*map(F.lit, some)), (F.conv(F.substring("code", 8 * i + at, 4), 16, 10).cast("int") % len(some) + 1).cast("int"))
+                            for some, at in ((starts, 1), (ends, 5))]) for i in range(min(1 + attempt // DOUBLE_NAMES_AFTER, 16))]
+        return F.concat_ws("-", *parts)
+    last = F.coalesce(*[F.when(F.col("body").rlike(f"^{SCRIPTS[script]}+$"), family(*parts)) for script, parts in FAMILIES.items()],
+                      _characters(body, other))
     first = F.coalesce(*[F.when(F.col("head") == f"{gender} {script}", given(names)) for (gender, script), names in NAMES.items()])
-    return code, (F.when(F.col("kind") == "ip", F.concat_ws(".", *octets)).when(F.col("kind") == "given", first)
+    return code, (F.when(F.col("kind") == "ip", F.concat_ws(".", *octets)).when(F.col("kind") == "given", first).when(F.col("kind") == "name", last)
                   .otherwise(_characters(body, other)))
 
 
+def _rest(text: Column) -> Column:
+    """The remainder by 97 of an account number, letters read as 10 to 35."""
+    return F.aggregate(F.filter(F.split(text, ""), lambda x: x != ""), F.lit(0), lambda rest, x: (
+        (rest * F.when(x.rlike("[a-z]"), 100).otherwise(10) + F.instr(F.lit(ALPHANUMERIC), x) - 1) % 97).cast("int"))
+
+
+def with_check_digits(new: Column) -> Column:
+    """``new`` with right check digits where ``body`` has them: the last one of a card, the first two of an account."""
+    def moved(body, check):
+        return F.concat(F.substring(body, 3, 99), F.col("head"), check)
+    start = F.expr("left(new, length(new) - 1)")
+    last = F.element_at(F.filter(F.array(*map(F.lit, "0123456789")), lambda x: F.call_function("luhn_check", F.concat(start, x))), 1)
+    account = F.concat(F.lpad((98 - _rest(moved(new, F.lit("00")))).cast("string"), 2, "0"), F.substring(new, 3, 99))
+    card = (F.col("kind") == "number") & F.col("body").rlike("^[0-9]{13,19}$") & new.rlike("^[0-9]+$") & F.call_function("luhn_check", F.col("body"))
+    return (F.when(card, F.concat(start, last))
+            .when((F.col("kind") == "account") & (_rest(moved(F.col("body"), F.substring("body", 1, 2))) == 1), account).otherwise(new))
+
+
 def given_names(found: DataFrame) -> DataFrame:
     """The given names among the mentions as entities: ``mention, kind, head, body, tail``; ``tail`` is the family name."""
-    given = F.regexp_extract("mention", FORM + r"(\p{L}+) \p{L}+$", 1)
-    gender = F.when(F.regexp_extract("mention", r"^(\p{L}+)", 1).isin(ADDRESS["f"]), "f").otherwise("m")
-    script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    given = F.regexp_extract("mention", rf"^(?:{TITLE})?+(\p{{L}}+) \p{{L}}+$", 1)
+    # The form of address tells the gender, or else the given name.
+    gender = F.when(F.regexp_extract("mention", r"^(\p{L}+)", 1).isin(ADDRESS["f"] + FEMALE), "f").otherwise("m")
+    script = F.when(given.rlike(SCRIPTS["cyrillic"]), "cyrillic").when(given.rlike(SCRIPTS["greek"]), "greek").otherwise("latin")
     return found.filter((F.col("kind") == "name") & (given != "")).select(
         "mention", F.lit("given").alias("kind"), F.concat_ws(" ", gender, script).alias("head"), F.lower(given).alias("body"), F.col("body").alias("tail"))
 
@@ -127,7 +204,8 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
     done, open_rows, attempt = real.withColumn("new", F.lit("")).limit(0), real, 0
     while True:
         code, new = draw(key, attempt)
-        drawn = saved(open_rows.withColumn("code", code).withColumn("new", new).drop("code"), "surrogate-draws")
+        drawn = saved(open_rows.withColumn("code", code).withColumn("new", new)
+                      .withColumn("new", with_check_digits(F.col("new"))).drop("code"), "surrogate-draws")
         used = real.select("kind", "head", F.col("body").alias("new"), "tail").unionByName(done.select("kind", "head", "new", "tail"))
         first = F.row_number().over(Window.partitionBy("kind", "head", "new", "tail").orderBy("body")) == 1
         free = drawn.join(used, ["kind", "head", "new", "tail"], "left_anti").withColumn("first", first).filter("first").drop("first")
@@ -159,7 +237,7 @@ def replacements(mentions: DataFrame, key: str) -> DataFrame:
     def in_turn(character, place):
         before = F.length(F.regexp_replace(F.substr(F.col("mention"), F.lit(1), place), r"[^\p{L}\p{N}]", ""))
         return F.when(character.rlike(r"[\p{L}\p{N}]"), cased(character, F.substr(F.col("whole"), before, F.lit(1)))).otherwise(character)
-    name = F.concat(F.regexp_extract("mention", FORM, 0), F.coalesce("first", F.lit("")), F.initcap("new"))
+    name = F.concat(F.regexp_extract("mention", FORM, 0), F.coalesce("first", F.lit("")), capital)
     return rows.withColumn("whole", whole).select("mention", F.when(F.col("kind") == "name", name)
         .when(F.col("kind") == "ip", F.col("new"))
         .when(F.length("new") != F.length("body"), F.col("whole"))
@@ -178,10 +256,12 @@ def plain_names(mention: Column, replacement: Column) -> Column:
 
 
 def _alone(name: Column) -> Column:
-    return F.concat(F.lit(r"(?<![\p{L}\p{N}])"), name, F.lit(r"(?![\p{L}\p{N}])"))
+    """A pattern for the name as whole words."""
+    after = F.when(name.isin(WORD_NAMES), r"(?![\p{L}\p{N}]| \p{Lu}\p{Ll})").otherwise(r"(?![\p{L}\p{N}])")
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])"), name, after)
 
 
-def with_surrogates(docs: DataFrame, key: str = "surrogates") -> DataFrame:
+def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """The documents with all detected entities replaced, and ``n_replaced``."""
     row = ["doc_id", "text_key"]
     found = saved(with_text_key(docs.select("doc_id", "text").filter(has_entity(F.col("text"))))
@@ -213,4 +293,4 @@ def with_surrogates(docs: DataFrame, key: str = "surrogates") -> DataFrame:
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document with surrogates in place of personal data."""
-    return with_surrogates(read(spark, data_dir, "documents"))
+    return with_surrogates(read(spark, data_dir, "documents"), secret_key(spark))

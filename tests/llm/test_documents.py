@@ -84,7 +84,7 @@ def test_surrogates_keep_kind_and_coreference(spark):
     # Made-up addresses and numbers for the test.
     docs = table(spark, ["write to jo.doe7@mail.example.org or JO.DOE7@MAIL.EXAMPLE.ORG", "call +1 (275) 555-0100 now",
                          "jo.doe7@mail.example.org", "Frau Anna Weber and Frau Weber", None, "nothing here 12"])
-    out = rows_of(surrogates.with_surrogates(docs))
+    out = rows_of(surrogates.with_surrogates(docs, "key"))
     first, second = out[0].text.split()[2], out[0].text.split()[4]
     assert first != "jo.doe7@mail.example.org" and first.upper() == second and out[2].text == first
     assert [len(x) for x in first.split("@")] == [7, 16] and first.endswith(".org")
@@ -98,7 +98,7 @@ def test_persons_stay_apart_and_plain_names_go(spark):
     # Made-up persons of one family name, more than there are given names to draw from.
     given = ["Ada", "Clara", *[f"N{a}{b}" for a in "aeiou" for b in "lmnr"]]
     docs = table(spark, [*[f"Frau {name} Weber" for name in given], "Frau Anna Weber came. Anna Weber left, Weber said; Webern stayed."])
-    out = rows_of(surrogates.with_surrogates(docs))
+    out = rows_of(surrogates.with_surrogates(docs, "key"))
     new = [out[i].text.split()[1] for i in range(len(given))]
     assert len(set(new)) == len(given) and not set(new) & set(given)
     last = out[len(given)]
@@ -107,6 +107,36 @@ def test_persons_stay_apart_and_plain_names_go(spark):
     assert "Anna" not in last.text and last.text.endswith("Webern stayed.")
 
 
+def test_surrogates_keep_format_script_and_ordinary_words(spark):
+    # Made-up persons; the card and account numbers are the usual test numbers.
+    docs = table(spark, ["card 4111 1111 1111 1111 or 4111-1111-1111-1112", "pay to DE89 3704 0044 0532 0130 00 now",
+                         "Mr White went to the White House. White smiled.", "Anna Weber called. Her boss Hans Meyer agreed.",
+                         "Mrs Ωmega met Κυρία Παππά and Госпожа Иванова"])
+    out = {i: row.text for i, row in rows_of(surrogates.with_surrogates(docs, "key")).items()}
+
+    def luhn(number):
+        digits = [int(x) for x in number if x.isdigit()][::-1]
+        return sum(digits[::2]) + sum(sum(divmod(2 * x, 10)) for x in digits[1::2])
+    card = out[0][5:24]
+    assert card != "4111 1111 1111 1111" and [len(x) for x in card.split()] == [4] * 4 and luhn(card) % 10 == 0
+    account = out[1][7:-4].replace(" ", "")
+    assert account.startswith("DE") and account != "DE89370400440532013000"
+    assert int("".join(str(int(x, 36)) for x in account[4:] + account[:4])) % 97 == 1
+    family = out[2].split()[1]
+    assert family != "White" and out[2] == f"Mr {family} went to the White House. {family} smiled."
+    words = out[3].split()
+    assert words[0] in surrogates.NAMES["f", "latin"] and words[5] in surrogates.NAMES["m", "latin"]
+    assert not {"Weber", "Meyer"} & set(words) and words[2:5] == ["called.", "Her", "boss"]
+    _, mixed, _, _, greek, _, _, russian = out[4].split()
+    assert "Α" <= mixed[0] <= "Ω" and mixed[1:].isascii() and mixed != "Ωmega"
+    assert all("α" <= x <= "ω" for x in greek[1:]) and all("а" <= x <= "я" for x in russian[1:])
+
+
+def test_each_session_has_its_own_key(spark):
+    key = surrogates.secret_key(spark)
+    assert len(key) == 64 and surrogates.secret_key(spark) == key == spark.conf.get(surrogates.KEY_SETTING)
+
+
 def test_nearest_equals_all_scores(spark):
     pick = np.random.default_rng(3)
     rows = [(i, [float(x) for x in pick.normal(size=8)]) for i in range(90)] + [(90, None), (91, [float("nan")] * 8), (92, [])]
@@ -233,7 +263,7 @@ def test_tokens_equal_the_library(spark):
 
 def test_empty_tables(spark):
     docs = table(spark, []).withColumn("more", F.lit(1))
-    for job in (mixing.mixed_documents, quality.good_documents, surrogates.with_surrogates, passages.without_passages,
+    for job in (mixing.mixed_documents, quality.good_documents, lambda docs: surrogates.with_surrogates(docs, "key"), passages.without_passages,
                 suffixes.without_strings, licenses.license_labels, language_model.text_scores, near_copies.unique_documents):
         assert job(docs).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
