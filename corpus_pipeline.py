@@ -25,7 +25,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def hide_persons(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    return surrogates.with_surrogates(docs).drop("n_replaced")
+    return surrogates.with_surrogates(docs, surrogates.secret_key(spark)).drop("n_replaced")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
