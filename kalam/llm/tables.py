@@ -7,12 +7,26 @@ from pyspark.sql import functions as F
 
 from kalam.session import join_path, work_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table, a file or a folder of part files."""
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python at most ``BATCH_ROWS`` rows at a time in this session.
+
+    Whole documents are long: Spark's usual 10,000 rows fill tens of megabytes,
+    in the JVM and in Python, for every running task.
+    """
+    rows = int(spark.conf.get(BATCH_SETTING))
+    if not 0 < rows <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
