@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kalam.llm import bpe, mixing, near_copies, quality, surrogates
-from kalam.llm.tables import read, saved
+from kalam.llm.tables import read, saved, small_batches
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
+    small_batches(spark)
     return quality.good_documents(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near copies."""
+    small_batches(spark)
     return near_copies.unique_documents(docs)
 
 
@@ -35,6 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document of the mix, as little-endian 32-bit integers."""
+    small_batches(spark)
     tokens = bpe.encoded(docs.select("doc_id", "text"), bpe.tokenizer_definition(spark))
     return tokens.select("doc_id", "tokens.n_tokens", "tokens.ids")
 
