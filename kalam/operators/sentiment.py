@@ -51,15 +51,16 @@ def encode_tokens(comments: DataFrame, vocabulary: DataFrame, text_col: str = "u
     if vocab_fits if vocab_fits is not None else _fits(vocab):
         vocab = F.broadcast(vocab)
     carried = [c for c in comments.columns if c != key]
-    words = comments.select(key, F.posexplode_outer(tokenize(F.col(text_col))).alias("_pos", "word"))
-    matched = words.join(vocab, "word", "left")
+    words = comments.select("*", F.posexplode_outer(tokenize(F.col(text_col))).alias("_pos", "_word"))
+    # A comment's other columns travel with its first word, so it is read once.
+    first = F.coalesce("_pos", F.lit(0)) == 0
+    words = words.select(key, "_pos", "_word", *[F.when(first, F.col(c)).alias(c) for c in carried])
+    matched = words.join(vocab.withColumnRenamed("word", "_word").withColumnRenamed("token_id", "_token"), "_word", "left")
     ids = (matched.groupBy(key)
            .agg(F.array_sort(F.collect_list(
-               F.when(F.col("token_id").isNotNull(), F.struct("_pos", "token_id")))).alias("_t")))
-    with_ids = ids.select(key, F.transform("_t", lambda s: s["token_id"]).alias("token_ids"))
-    if not carried:
-        return with_ids
-    return comments.join(with_ids, key)
+               F.when(F.col("_token").isNotNull(), F.struct("_pos", "_token")))).alias("_t"),
+                *[F.first(c, ignorenulls=True).alias(c) for c in carried]))
+    return ids.select(key, *carried, F.transform("_t", lambda s: s["_token"]).alias("token_ids"))
 
 
 def pad_ids(ids: Column, maxlen: int = 100) -> Column:

@@ -93,6 +93,18 @@ class ProcessedTable:
         self.table.write(merged, (found[-1] + 1 if found else 0) if version is None else version)
 
 
+    def insert(self, log_batch: DataFrame, stored_at: dt.datetime) -> DataFrame:
+        """Add all rows of a batch, or none if any id is stored or repeats.
+
+        Returns the conflicting ids; adding rows leaves the stored files as they are.
+        """
+        # The conflicts are written once, so the check and the returned result are the same rows.
+        conflicts = stores.key_conflicts(self.read(), log_batch).checkpoint(eager=True)
+        if conflicts.isEmpty():
+            log.info("processed table: %d rows inserted", self.table.append(stores.processed_form(log_batch, stored_at)))
+        return conflicts
+
+
 def upsert_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the observation log into the master store; return the store."""
     store = MasterStore(spark, work_dir(spark, "upsert_master"),
@@ -142,17 +154,7 @@ def insert_processed_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = ProcessedTable(spark, work_dir(spark, "insert_processed"))
     table.ensure(read_table(spark, data_dir, "master_comments"), now_utc())
-    batch = read_table(spark, data_dir, "comment_log")
-    conflicts = stores.key_conflicts(table.read(), batch)
-    # The conflict list is written to the job folder once, so the check and
-    # the returned result are the same rows.
-    checked = conflicts.checkpoint(eager=True)
-    if checked.isEmpty():
-        target = table.read()
-        appended = target.unionByName(stores.processed_form(batch, now_utc()))
-        table.table.write(appended, (table.table.latest_version() or 0) + 1)
-        log.info("processed table: %d rows inserted", batch.count())
-    return checked
+    return table.insert(read_table(spark, data_dir, "comment_log"), now_utc())
 
 
 INSERT_PROCESSED_CHECKED_SQL = """

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kalam.operators import sentiment as S
+from kalam.plans import model
 from kalam.schema import TOKEN_WEIGHTS_SCHEMA, VOCABULARY_SCHEMA
 
 VOCAB = [("good", 1), ("news", 2), ("bad", 3), ("خبر", 4)]
@@ -33,6 +34,13 @@ def test_token_ids_and_padding(spark):
     assert got[5] == ([], [0, 0, 0, 0])
 
 
+def test_scoring_reads_the_comments_once(spark, sf01):
+    scored = model.score_comment_sentiment(spark, sf01)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    # The log and the master store, and the vocabulary.
+    assert plan.count("Relation [") == 3
+
+
 def test_scores_and_ties(spark):
     weights = spark.createDataFrame([(0, 1, 0, 0), (1, 0, 0, 3), (3, 2, 0, 0)], TOKEN_WEIGHTS_SCHEMA)
     vocab = spark.createDataFrame(VOCAB, VOCABULARY_SCHEMA)

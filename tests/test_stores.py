@@ -8,7 +8,7 @@ import os
 from helpers import empty_master, observations, ts
 
 from kalam.operators import latest, stores
-from kalam.plans.stores import MasterStore, SnapshotFolder, refresh_dashboard
+from kalam.plans.stores import MasterStore, ProcessedTable, SnapshotFolder, refresh_dashboard
 from kalam.schema import COMMENT_COLUMNS, MASTER_SCHEMA
 from kalam.sources import snapshot
 
@@ -52,6 +52,22 @@ def test_key_conflicts(spark):
     assert stores.key_conflicts(target, clean).count() == 0
 
 
+def test_checked_inserts_add_files_only(spark, scratch_dir):
+    table = ProcessedTable(spark, scratch_dir)
+    table.ensure(empty_master(spark), ts("2025-03-01 00:00:00"))
+    batch = observations(spark, [(i, str(i), "x", i, "2025-03-01 10:00:00", None) for i in range(1, 7)])
+    assert table.insert(batch.where("seq <= 3"), ts("2025-03-02 00:00:00")).count() == 0
+    stored = set(table.read().inputFiles())
+    assert table.insert(batch.where("seq > 3"), ts("2025-03-03 00:00:00")).count() == 0
+    assert stored < set(table.read().inputFiles())
+    refused = table.insert(batch.where("seq = 2"), ts("2025-03-04 00:00:00")).collect()
+    assert [(r.id, r.in_target, r.batch_rows) for r in refused] == [("2", True, 1)]
+    assert sorted(r.id for r in table.read().collect()) == [str(i) for i in range(1, 7)]
+    # An upsert writes the whole table again, on top of all that was added.
+    table.upsert(batch.where("seq = 2"), ts("2025-03-05 00:00:00"))
+    assert sorted(r.id for r in table.read().collect()) == [str(i) for i in range(1, 7)]
+
+
 def test_snapshot_round_trip_keeps_every_value(spark, scratch_dir):
     # Made-up comments with quotes, newlines, tabs, emoji, empty and null texts.
     log = observations(spark, [(1, "007", "sport", 5, "2025-03-01 10:00:00.123456", "positive",
