@@ -77,11 +77,11 @@ def _flag(cond: Column, sign: Column) -> Column:
     return F.when(cond, sign).otherwise(F.lit(0)).cast("bigint")
 
 
-def topic_contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """Each comment's share of the per-topic sums (null topic kept)."""
+def topic_contributions(rows: DataFrame, sign: int, per: tuple[str, ...] = ()) -> DataFrame:
+    """Each comment's share of the sums per topic (null topic kept) and ``per``."""
     s = F.lit(sign).cast("bigint")
     return rows.select(
-        "topic", s.alias("n"),
+        *per, "topic", s.alias("n"),
         (F.coalesce(F.col("score"), F.lit(0)) * s).cast("bigint").alias("score_sum"),
         _flag(F.col("score").isNotNull(), s).alias("score_n"),
         _flag(F.col("sentiment") == "positive", s).alias("positive_count"),
@@ -99,14 +99,18 @@ def trend_contributions(rows: DataFrame, sign: int, window: str = "1 day") -> Da
         _flag(F.col("sentiment") == "neutral", s).alias("neutral_count"))
 
 
+def topic_measures(agg: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """The trending table's columns but the rank, from the sums per topic and ``per``."""
+    return (agg.where(F.col("topic").isNotNull())
+            .select(*per, "topic", F.col("n").alias("times_mentioned"),
+                    F.col("score_sum").cast("double").alias("score_sum"),
+                    F.try_divide(F.col("score_sum").cast("double"),
+                                 F.col("score_n").cast("double")).alias("mean_score"),
+                    "positive_count", "negative_count", "neutral_count"))
+
+
 def trending_from_measures(agg: DataFrame) -> DataFrame:
-    per_topic = (agg.where(F.col("topic").isNotNull())
-                 .select("topic", F.col("n").alias("times_mentioned"),
-                         F.col("score_sum").cast("double").alias("score_sum"),
-                         F.try_divide(F.col("score_sum").cast("double"),
-                                      F.col("score_n").cast("double")).alias("mean_score"),
-                         "positive_count", "negative_count", "neutral_count"))
-    return topics.rank_by(per_topic, topics.trending_order()).select(
+    return topics.rank_by(topic_measures(agg), topics.trending_order()).select(
         *topics.TRENDING_COLUMNS, "rank")
 
 
