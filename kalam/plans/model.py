@@ -4,6 +4,7 @@ evaluate classifiers.
 The scoring jobs use the fitted tokenizer (``vocabulary``) and the linear
 model (``token_weights``) stored in ``data_dir``; the training jobs
 count the words of each label and store the counts as a naive Bayes classifier.
+A neural network can challenge the model in use and take its place.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kalam.functions.text import TOKEN_FILTERS
-from kalam.operators import latest
+from kalam.operators import latest, network
 from kalam.operators import sentiment as S
 from kalam.session import join_path, work_dir
+from kalam.sources.store import VersionedTable
 from kalam.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -35,6 +38,25 @@ def linear_model(spark: SparkSession, data_dir: str) -> S.LinearSentimentModel:
                                   read_table(spark, data_dir, "token_weights"), maxlen=MAXLEN)
 
 
+def _promoted(spark: SparkSession, models_root: str) -> VersionedTable:
+    return VersionedTable(spark, join_path(models_root, "promoted"), StructType().add("candidate", "long"))
+
+
+def _candidates(spark: SparkSession, models_root: str) -> VersionedTable:
+    return VersionedTable(spark, join_path(models_root, "candidates"),
+                          StructType.fromDDL(network.PARAMETERS))
+
+
+def scoring_model(spark: SparkSession, data_dir: str, models_root: str | None = None
+                  ) -> S.LinearSentimentModel | network.NetworkSentimentModel:
+    """The model in use: the last network promoted under ``models_root``, else the stored linear one."""
+    last = _promoted(spark, models_root).read().first() if models_root else None
+    if last is None:
+        return linear_model(spark, data_dir)
+    return network.NetworkSentimentModel(read_table(spark, data_dir, "vocabulary"),
+                                         _candidates(spark, models_root).read(last.candidate), MAXLEN)
+
+
 def encode_comment_tokens(spark: SparkSession, data_dir: str,
                           num_words: int | None = None) -> DataFrame:
     """Word ids of each current comment's text."""
@@ -56,9 +78,13 @@ def predict_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "scores")
 
 
-def score_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model label of every current comment (the stored label is ignored)."""
-    scored = linear_model(spark, data_dir).scored(
+def score_comment_sentiment(spark: SparkSession, data_dir: str,
+                            models_root: str | None = None) -> DataFrame:
+    """Model label of every current comment (the stored label is ignored).
+
+    With ``models_root``, the network promoted there scores, if there is one.
+    """
+    scored = scoring_model(spark, data_dir, models_root).scored(
         _current(spark, data_dir).select("id", "user_comment"))
     return scored.select("id", F.col("model_sentiment").alias("sentiment"))
 
@@ -105,8 +131,6 @@ def retrain_from_history(spark: SparkSession, data_dir: str,
                          models_root: str | None = None) -> DataFrame:
     """Retrain from stored, labelled current comments; check on the curated
     held-out comments; save as the next model version."""
-    from kalam.sources.store import VersionedTable
-
     root = models_root or join_path(work_dir(spark, "models"), "retrained")
     # Model versions: one folder per version, visible once committed.
     registry = VersionedTable(spark, root, schema=None)
@@ -120,6 +144,35 @@ def retrain_from_history(spark: SparkSession, data_dir: str,
     return S.predict_labels(model, test).select("sample_id", "label", "predicted")
 
 
+def challenge_sentiment_model(spark: SparkSession, data_dir: str,
+                              models_root: str | None = None) -> DataFrame:
+    """Train a neural network and promote it if it beats the model in use on the held-out comments.
+
+    The candidate is saved as the next version under ``models_root`` and judged as read
+    back from there. It learns from no text that is also held out. Once promoted, it is
+    what ``scoring_model`` returns, and the model that the next candidate has to beat.
+    """
+    root = models_root or join_path(work_dir(spark, "models"), "networks")
+    vocabulary = read_table(spark, data_dir, "vocabulary")
+    train, test = _split(spark, data_dir)
+    unseen = train.join(test.select(F.col("text").alias("_held_out")), F.col("text").eqNullSafe(F.col("_held_out")), "left_anti")
+    candidates = _candidates(spark, root)
+    version = (candidates.latest_version() or 0) + 1
+    candidates.write(network.train(unseen, vocabulary, maxlen=MAXLEN), version)
+
+    current = scoring_model(spark, data_dir, root).scored(test, "text", "sample_id")
+    candidate = network.NetworkSentimentModel(vocabulary, candidates.read(version), MAXLEN).scored(test, "text", "sample_id")
+    both = (current.select("sample_id", "label", F.col("model_sentiment").alias("current"))
+            .join(candidate.select("sample_id", F.col("model_sentiment").alias("candidate")), "sample_id")
+            .checkpoint())
+    right = both.agg(*[F.count_if(F.col(c) == F.col("label")).alias(c) for c in ("current", "candidate")]).first()
+    better = right.candidate > right.current
+    log.info("held-out comments labelled right: current %d, candidate %d", right.current, right.candidate)
+    if better:
+        _promoted(spark, root).write(spark.createDataFrame([(version,)], "candidate long"), version)
+    return both.withColumn("promoted", F.lit(better))
+
+
 # --- the same results in SQL ---------------------------------------------------
 
 def _sql_string(text: str) -> str:
