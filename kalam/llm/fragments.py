@@ -130,22 +130,23 @@ def compared(fragments: DataFrame, judge: Callable[[list[dict]], list[tuple[list
 
     ``judge`` gets rows with ``content``, ``windows``, ``n`` copies and the place
     of the first one (``doc_id``, ``text_key``, ``start``), about ``most`` bytes at
-    a time but always whole anchors. It returns runs of windows per row.
+    a time but always whole anchors. It returns runs of windows per row. Fragments that
+    stand alone and have no such runs are left out. ``one`` and ``two`` name the others.
     """
     copies = (fragments.groupBy("anchor", "one", "two").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "text_key")).alias("home"),
         F.first("windows").alias("windows"), F.first("content").alias("content"))
         .select("anchor", "one", "two", "n", "home.*", "windows", "content"))
-    keys = ["anchor", "one", "two", "doc_id", "start", "text_key"]
+    keys = ["one", "two", "doc_id", "start", "text_key"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         size = 0
 
         def judged():
-            runs = judge(held)
-            return pa.record_batch({name: pa.array([row[name] for row in held], pa.int64()) for name in keys} | {
-                "low": pa.array([x[0] for x in runs], pa.list_(pa.int64())), "high": pa.array([x[1] for x in runs], pa.list_(pa.int64()))})
+            told = [(row, runs) for row, runs in zip(held, judge(held)) if row["n"] > 1 or runs[0]]
+            return pa.record_batch({name: pa.array([row[name] for row, _ in told], pa.int64()) for name in keys} | {
+                name: pa.array([runs[i] for _, runs in told], pa.list_(pa.int64())) for i, name in enumerate(("low", "high"))})
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 for row in batch.slice(low, 1000).to_pylist():
