@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from kalam.operators.sentiment import argmax_label, encode_tokens, pad_ids
 from kalam.schema import LABELS
+from kalam.session import written_once
 
 WIDTH = 16
 # Larger ids share vectors, so that a vocabulary of any size can be used.
@@ -139,8 +140,8 @@ def train(labelled: DataFrame, vocabulary: DataFrame, text_col: str = "text", la
     encoded = encode_tokens(labelled.select(key, text_col, label_col), vocabulary, text_col, key)
     # Every round reads the texts again, so they are encoded and dealt out once. Their
     # order decides the result, so it is fixed.
-    texts = (encoded.select(key, pad_ids(F.col("token_ids"), maxlen).alias("padded"), label_row.alias("label_row"))
-             .repartition(tasks, key).sortWithinPartitions(key).drop(key).checkpoint())
+    texts = written_once(encoded.select(key, pad_ids(F.col("token_ids"), maxlen).alias("padded"), label_row.alias("label_row"))
+                         .repartition(tasks, key).sortWithinPartitions(key).drop(key))
     p = initial_parameters(vocabulary.agg(F.max("token_id")).first()[0] or 0, seed)
     for turn in range(rounds):
         start = context.broadcast(p)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kalam.functions.labels import count_label, two_place_percentage
 from kalam.schema import DISPLAY_LABELS
+from kalam.session import written_once
 
 TRENDING_COLUMNS = ["topic", "times_mentioned", "score_sum", "mean_score",
                     "positive_count", "negative_count", "neutral_count"]
@@ -190,6 +191,8 @@ def trending_last_24h(comments: DataFrame, as_of: dt.datetime | None = None) ->
     window applies after the latest-version choice, so pass current comments.
     """
     if as_of is None:
+        # Both the newest time and the window need the comments, so they are chosen once.
+        comments = written_once(comments.select("topic", "score", "sentiment", "created_at"))
         bound = comments.agg(F.max("created_at").alias("as_of"))
         within = comments.crossJoin(F.broadcast(bound)).where(
             (F.col("created_at") > F.col("as_of") - F.expr("INTERVAL 24 HOURS"))

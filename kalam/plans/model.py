@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from kalam.functions.text import TOKEN_FILTERS
 from kalam.operators import latest, network
 from kalam.operators import sentiment as S
-from kalam.session import join_path, work_dir
+from kalam.session import join_path, work_dir, written_once
 from kalam.sources.store import VersionedTable
 from kalam.sources.tables import read_table
 
@@ -162,9 +162,8 @@ def challenge_sentiment_model(spark: SparkSession, data_dir: str,
 
     current = scoring_model(spark, data_dir, root).scored(test, "text", "sample_id")
     candidate = network.NetworkSentimentModel(vocabulary, candidates.read(version), MAXLEN).scored(test, "text", "sample_id")
-    both = (current.select("sample_id", "label", F.col("model_sentiment").alias("current"))
-            .join(candidate.select("sample_id", F.col("model_sentiment").alias("candidate")), "sample_id")
-            .checkpoint())
+    both = written_once(current.select("sample_id", "label", F.col("model_sentiment").alias("current"))
+                        .join(candidate.select("sample_id", F.col("model_sentiment").alias("candidate")), "sample_id"))
     right = both.agg(*[F.count_if(F.col(c) == F.col("label")).alias(c) for c in ("current", "candidate")]).first()
     better = right.candidate > right.current
     log.info("held-out comments labelled right: current %d, candidate %d", right.current, right.candidate)

@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -89,3 +89,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return join_path(checkpoint_root(spark), "kalam", f"{job}-{uuid.uuid4().hex}")
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared folder, for results that are read several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
