@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -122,7 +123,7 @@ def _improve(start, rate: float, seed: int, batch: int = 64) -> Callable[[Iterat
 
 
 def _collected(parameters: DataFrame) -> Parameters:
-    rows = parameters.toPandas().sort_values(["name", "row"])
+    rows = parameters.toArrow().to_pandas().sort_values(["name", "row"])
     return {name: np.stack(part["weights"].to_numpy()) for name, part in rows.groupby("name")}
 
 
@@ -149,7 +150,9 @@ def train(labelled: DataFrame, vocabulary: DataFrame, text_col: str = "text", la
         mean = Summarizer.mean(array_to_vector("weights"), F.col("texts"))
         p = _collected(improved.groupBy("name", "row").agg(vector_to_array(mean).alias("weights"))) or p
         start.unpersist()
-    rows = pd.concat([pd.DataFrame({"name": name, "row": np.arange(len(w)), "weights": list(w)}) for name, w in p.items()])
+    # Arrow tables become rows alike in every session, whatever its settings for pandas.
+    rows = pa.concat_tables([pa.table({"name": [name] * len(w), "row": pa.array(range(len(w)), pa.int32()), "weights": list(w)})
+                             for name, w in p.items()])
     return spark.createDataFrame(rows, PARAMETERS)
 
 
