@@ -54,6 +54,22 @@ def test_word_order_and_odd_texts(spark):
     assert untrained.where("name = 'words'").count() == 5
 
 
+def test_training_without_arrow_for_pandas(spark):
+    # Made-up comments.
+    vocabulary = spark.createDataFrame([("good", 1), ("bad", 2)], VOCABULARY_SCHEMA)
+    labelled = spark.createDataFrame([(i, *[("good", "positive"), ("bad", "negative")][i % 2]) for i in range(400)],
+                                     "sample_id long, text string, label string")
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    kept = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        fitted = network.NetworkSentimentModel(vocabulary, network.train(labelled, vocabulary, maxlen=3), maxlen=3)
+        got = fitted.scored(labelled.limit(10), "text", "sample_id").where("model_sentiment = label").count()
+    finally:
+        spark.conf.set(setting, kept)
+    assert got == 10
+
+
 def test_ids_beyond_the_vectors_share_them(monkeypatch):
     monkeypatch.setattr(network, "MAX_VECTORS", 4)
     p = network.initial_parameters(1000, seed=1)
