@@ -3,26 +3,22 @@
 A poll body is accepted only if the whole document is well-formed XML (a body
 cut off mid-document yields nothing, even for its complete items), which is a
 property of the document rather than of single items. The check and the item
-listing therefore run once per body with the standard XML parser inside
-``mapInArrow``; title cleaning and everything after it are Spark expressions.
+listing therefore run once per body with the standard XML parser in a Python function;
+title cleaning and everything after it are Spark expressions.
 """
 
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 from kalam.functions.text import clean_title
@@ -34,17 +30,11 @@ ITEM_STRUCT = StructType([
     StructField("raw_date", StringType()),
 ])
 
-PARSED_POLL_SCHEMA = StructType([
-    StructField("poll_id", LongType()),
-    StructField("polled_at", TimestampType()),
+POLL_CONTENT = StructType([
     StructField("parse_error", StringType()),
     StructField("items", ArrayType(ITEM_STRUCT)),
 ])
 
-_ARROW_ITEMS = pa.list_(pa.struct([
-    ("position", pa.int32()), ("link", pa.string()), ("raw_title", pa.string()),
-    ("raw_date", pa.string())]))
-
 # RSS dates without their optional weekday, such as '3 Mar 2025 00:00:00 +0000'.
 RSS_DATE = r"^\s*(?:[A-Z][a-z]{2}, )?(\d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2}) (?:GMT|UTC?|Z|([+-]\d{4}))\s*$"
 
@@ -68,28 +58,21 @@ def rss_items(body: str) -> list[dict]:
             for i, item in enumerate(channel.findall("item"), start=1)]
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        errors, items = [], []
-        for body in batch.column("body").to_pylist():
-            try:
-                items.append(rss_items(body))
-                errors.append(None)
-            except ET.ParseError as exc:
-                items.append([])
-                errors.append(f"malformed xml: {exc}")
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("poll_id"), batch.column("polled_at"),
-             pa.array(errors, pa.string()), pa.array(items, _ARROW_ITEMS)],
-            names=PARSED_POLL_SCHEMA.fieldNames())
+def _content(body: str) -> tuple[str | None, list[dict]]:
+    try:
+        return None, rss_items(body)
+    except ET.ParseError as exc:
+        return f"malformed xml: {exc}", []
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Parse each distinct poll with a body once (copies of a poll_id dropped)."""
+    # Like pages, bodies are long and go to Python about a hundred at a time, each once.
+    content = F.udf(_content, POLL_CONTENT, useArrow=False).asNondeterministic()
     bodies = (polls.where(F.col("body").isNotNull())
               .dropDuplicates(["poll_id"])
-              .select("poll_id", "polled_at", "body"))
-    return bodies.mapInArrow(_parse_batches, PARSED_POLL_SCHEMA)
+              .select("poll_id", "polled_at", content("body").alias("poll")))
+    return bodies.select("poll_id", "polled_at", "poll.*")
 
 
 def rss_date(text: Column) -> Column:

@@ -1,17 +1,13 @@
 """Fetched article pages: the latest good fetch per URL, and one parse per page.
 
-Parsing runs in ``mapInArrow`` over Arrow batches of pages: each page is
-parsed once, giving both its section (breadcrumb) and its comments as an
-array, so callers either keep one row per fetch or explode the comments. Only
-the page columns the parse needs are shipped to Python, and errors are kept
-per page (a page that fails to parse yields no comments and a reason).
+Each page is parsed once, giving both its section (breadcrumb) and its comments
+as an array, so callers either keep one row per fetch or explode the comments.
+Only page bodies are shipped to Python, few at a time, and errors are kept per
+page (a page that fails to parse yields no comments and a reason).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,7 +17,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 from kalam.functions.html import page_comments, page_topic, parse_html
@@ -34,20 +29,12 @@ COMMENT_STRUCT = StructType([
     StructField("score", LongType()),
 ])
 
-PARSED_PAGE_SCHEMA = StructType([
-    StructField("fetch_id", LongType()),
-    StructField("url", StringType()),
-    StructField("fetched_at", TimestampType()),
+PAGE_CONTENT = StructType([
     StructField("topic", StringType()),
     StructField("parse_error", StringType()),
     StructField("comments", ArrayType(COMMENT_STRUCT)),
 ])
 
-_ARROW_COMMENTS = pa.list_(pa.struct([
-    ("position", pa.int32()), ("id", pa.string()),
-    ("user_comment", pa.string()), ("score", pa.int64()),
-]))
-
 
 def successful_fetches(pages: DataFrame) -> DataFrame:
     """Fetches with status 200 and a page body."""
@@ -69,24 +56,12 @@ def latest_article_pages(pages: DataFrame) -> DataFrame:
     return latest_per_key(good, ["url"], [F.col("fetched_at").desc(), F.col("fetch_id").desc()])
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        topics, errors, comments = [], [], []
-        for html in batch.column("html").to_pylist():
-            try:
-                root = parse_html(html)
-                topics.append(page_topic(root))
-                comments.append(page_comments(root))
-                errors.append(None)
-            except Exception as exc:  # one bad page must not fail the batch
-                topics.append("unknown")
-                comments.append([])
-                errors.append(f"{type(exc).__name__}: {exc}")
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("fetch_id"), batch.column("url"), batch.column("fetched_at"),
-             pa.array(topics, pa.string()), pa.array(errors, pa.string()),
-             pa.array(comments, _ARROW_COMMENTS)],
-            names=PARSED_PAGE_SCHEMA.fieldNames())
+def _content(html: str) -> tuple[str, str | None, list[dict]]:
+    try:
+        root = parse_html(html)
+        return page_topic(root), None, page_comments(root)
+    except Exception as exc:  # one bad page must not fail the others
+        return "unknown", f"{type(exc).__name__}: {exc}", []
 
 
 def parse_pages(spark: SparkSession, fetches: DataFrame) -> DataFrame:
@@ -100,7 +75,12 @@ def parse_pages(spark: SparkSession, fetches: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if cols.rdd.getNumPartitions() < cores:
         cols = cols.repartition(cores, "fetch_id")
-    return cols.mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
+    # Pages are long. A function of single rows gets about a hundred of them at a time,
+    # an Arrow batch has 10,000. Called nondeterministic, it runs once per page, however
+    # many of its fields are used.
+    content = F.udf(_content, PAGE_CONTENT, useArrow=False).asNondeterministic()
+    return (cols.select("fetch_id", "url", "fetched_at", content("html").alias("page"))
+            .select("fetch_id", "url", "fetched_at", "page.*"))
 
 
 def page_topics(parsed: DataFrame) -> DataFrame:

@@ -192,3 +192,14 @@ def test_feed_with_a_declared_encoding_keeps_its_titles():
     for name in ("windows-1256", "no-such-encoding"):
         body = f'<?xml version="1.0" encoding="{name}"?><rss><channel><item><title>خبر</title></item></channel></rss>'
         assert rss_items(body)[0]["raw_title"] == "خبر"
+
+
+def test_python_holds_few_pages_and_polls_at_a_time(spark):
+    # Made-up bodies: 2,000 pages and polls of 100 kB in one partition, 200 MB of each.
+    body = "concat('<rss>', repeat('x', 100000), '</rss>')"
+    pages = spark.range(0, 2000, 1, 1).selectExpr("id AS fetch_id", "string(id) AS url", "timestamp_seconds(id) AS fetched_at", f"{body} AS html")
+    polls = pages.selectExpr("fetch_id AS poll_id", "fetched_at AS polled_at", "html AS body").dropDuplicates(["poll_id"])
+    for parsed in (page_src.parse_pages(spark, pages), feed_src.parse_polls(polls)):
+        assert parsed.where("parse_error IS NULL").count() == 2000
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "Arrow" not in plan
