@@ -160,11 +160,16 @@ class ChangeLog:
 
     def _write_run(self, rows: DataFrame, count: int) -> Run:
         """Store rows under a new path, in buckets of about ``bucket_rows``."""
+        path, buckets = self._write_buckets(rows, count)
+        return Run(self.name, path, buckets, count, rows.schema.json())
+
+    def _write_buckets(self, rows: DataFrame, count: int, *folders: str) -> tuple[str, int]:
+        """Write rows by ``folders`` and bucket. Spark splits what is large over several tasks."""
         buckets = max(1, math.ceil(count / self.bucket_rows))
         path = join_path(self.root, self.name, f"run-{uuid.uuid4().hex}")
-        (rows.withColumn("_bucket", self._bucket(buckets)).repartition(buckets, "_bucket")
-         .write.partitionBy("_bucket").parquet(path))
-        return Run(self.name, path, buckets, count, rows.schema.json())
+        (rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", *folders, "_bucket")
+         .write.partitionBy(*folders, "_bucket").parquet(path))
+        return path, buckets
 
     def _runs(self, before: int | None = None) -> list[Run]:
         """Committed runs; the base is stored as the first one when it is first needed."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from kalam.streaming.state import ChangeLog, Commits
 
 
@@ -38,6 +40,21 @@ def test_store_with_merges_equals_a_plain_dict(spark, scratch_dir):
     assert read.count() < 0.2 * store.view().count()
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch_dir):
+    # All rows share one id, so they fall into one bucket.
+    changes = spark.range(0, 40_000, 1, 8).selectExpr("'same' AS id", "sha2(string(id), 512) AS text", "id AS seq")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    kept = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        stored = ChangeLog(spark, scratch_dir, ["id", "text"], ["seq"], schema=changes.schema).write(0, changes)
+        sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    finally:
+        spark.conf.set(setting, kept)
+    assert sum(sizes) == 40_000
+    assert max(sizes) <= 10_000
+
+
 def test_stores_of_one_commit_advance_together(spark, scratch_dir):
     commits = Commits(spark, scratch_dir)
     base = spark.createDataFrame([("1", "old")], "id string, text string")
