@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kalam.operators.latest import distinct_log, latest_per_key
+from kalam.operators.latest import latest_per_key
 from kalam.operators.stores import processed_form
 from kalam.operators.timeline import utc_date
 from kalam.schema import COMMENT_COLUMNS, OBSERVATION_COLUMNS, PROCESSED_COLUMNS
@@ -34,34 +34,41 @@ class LastingStores:
         self.master = ChangeLog(spark, root, COMMENT_COLUMNS, ["seq"], base=master, commits=self.commits, name="master")
         self.processed = ChangeLog(spark, root, PROCESSED_COLUMNS, ["seq"], base=first, commits=self.commits, name="processed")
 
-    def load(self, observations: DataFrame) -> dict[str, int]:
-        """Upsert a batch; returns its rows and how many ids it inserted, replaced and kept.
+    def load(self, observations: DataFrame, day: str) -> list[Row]:
+        """Upsert the observations of every ``day`` in turn, oldest first, with a commit for each.
 
-        Per id the largest ``seq`` counts. It replaces a document from before the first
-        load or of a smaller ``seq``, so loading a batch again changes nothing.
+        Returns per day its rows and how many ids it inserted, replaced and kept. Per id
+        the day's largest ``seq`` counts. It replaces a document from before the first load
+        or of a smaller ``seq``, so loading a day again changes nothing. What a load finds
+        stored is the largest ``seq`` from the start or from the days before, so one pass
+        over the observations tells the changes of all days.
         """
-        rows = distinct_log(observations).select(*OBSERVATION_COLUMNS).persist()
-        newest = latest_per_key(rows, ["id"], [F.col("seq").desc()])
-        stored = self.master.view(keys=rows.select("id")).select("id", F.col("seq").cast("bigint").alias("_seq"), F.lit(True).alias("_stored"))
-        outcome = (F.when(F.col("_stored").isNull(), "inserted")
-                   .when(F.col("_seq").isNull() | (F.col("_seq") < F.col("seq")), "replaced").otherwise("kept"))
-        feed = newest.join(stored, "id", "left").select(*OBSERVATION_COLUMNS, outcome.alias("outcome")).persist()
+        newest = latest_per_key(observations.select(*OBSERVATION_COLUMNS, day), [day, "id"], [F.col("seq").desc()])
+        stored = self.master.view(keys=observations.select("id")).select("id", F.col("seq").cast("bigint").alias("_seq"), F.lit(True).alias("_stored"))
+        loaded = F.max("seq").over(Window.partitionBy("id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1))
+        outcome = (F.when(F.col("_stored").isNull() & F.col("_loaded").isNull(), "inserted")
+                   .when(F.coalesce(F.greatest("_seq", "_loaded") < F.col("seq"), F.lit(True)), "replaced").otherwise("kept"))
+        feed = (newest.join(stored, "id", "left").withColumn("_loaded", loaded)
+                .select(*OBSERVATION_COLUMNS, day, outcome.alias("outcome")).persist())
         try:
-            counts = {"observations": rows.count(), "inserted": 0, "replaced": 0, "kept": 0}
-            counts |= {r.outcome: r["count"] for r in feed.groupBy("outcome").count().collect()}
-            changed = feed.where("outcome <> 'kept'")
-            new = counts["inserted"] + counts["replaced"]
+            outcomes = feed.groupBy(day).agg(*[F.count_if(F.col("outcome") == x).alias(x) for x in ("inserted", "replaced", "kept")])
+            rows = observations.groupBy(day).agg(F.count_distinct("seq").alias("observations"))
+            report = rows.join(outcomes, day).orderBy(day).collect()
+            new = {r[day]: r.inserted + r.replaced for r in report if r.inserted + r.replaced}
             if new:
-                batch = self.commits.batches()[-1] + 1
-                self.master.write(batch, changed, new)
+                changed = feed.where("outcome <> 'kept'")
                 stored_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-                self.processed.write(batch, changed.withColumn("score", F.col("score").cast("double"))
-                                     .withColumn("stored_at", stored_at), new)
-                self.commits.commit(batch)
-            return counts
+                master = self.master.write_runs(changed, day, new)
+                processed = self.processed.write_runs(
+                    changed.withColumn("score", F.col("score").cast("double")).withColumn("stored_at", stored_at), day, new)
+                for value in new:
+                    batch = self.commits.batches()[-1] + 1
+                    self.master.add(batch, master[value], merge=value == max(new))
+                    self.processed.add(batch, processed[value], merge=value == max(new))
+                    self.commits.commit(batch)
+            return report
         finally:
             feed.unpersist()
-            rows.unpersist()
 
 
 def load_stores_by_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -70,10 +77,9 @@ def load_stores_by_day(spark: SparkSession, data_dir: str, root: str | None = No
     stores = LastingStores(spark, root or work_dir(spark, "nightly"), read_table(spark, data_dir, "master_comments"))
     size = stores.master.view().count()
     report = []
-    for (day,) in log.select("_day").distinct().orderBy("_day").collect():
-        done = stores.load(log.where(F.col("_day") == F.lit(day)))
-        size += done["inserted"]
-        report.append((day, done["observations"], done["inserted"], done["replaced"], done["kept"], size))
+    for done in stores.load(log, "_day"):
+        size += done.inserted
+        report.append((*done, size))
     return spark.createDataFrame(report, REPORT)
 
 

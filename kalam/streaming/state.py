@@ -218,6 +218,26 @@ class ChangeLog:
             self.commits.commit(batch_id)
         return self._read(new).drop("_side") if new else None
 
+    def write_runs(self, rows: DataFrame, part: str, counts: dict) -> dict[object, Run]:
+        """Store the changes of several batches in one pass, as a run for each value of ``part``.
+
+        ``counts`` has the number of rows of each value. A run shows once it is added to a batch.
+        """
+        extra = [c for c in self.order if c not in self.columns]
+        rows = rows.select(*self.columns, *extra, part).withColumn("_side", F.lit(1))
+        path, buckets = self._write_buckets(rows, max(counts.values()), part)
+        schema = rows.drop(part).schema.json()
+        return {value: Run(self.name, join_path(path, f"{part}={value}"), buckets, count, schema)
+                for value, count in counts.items()}
+
+    def add(self, batch_id: int, run: Run, merge: bool) -> None:
+        """Make a run of ``write_runs`` this batch's changes, to be seen with the next commit.
+
+        Earlier runs need merging only with the last of many batches.
+        """
+        runs = self._runs(before=batch_id)
+        self.commits.stage(self.name, (self._merged(runs) if merge else runs) + [run])
+
     def _read(self, runs: list[Run], keys: DataFrame | None = None) -> DataFrame:
         """All rows of ``runs``; with ``keys``, only of the buckets that may hold them."""
         both = None

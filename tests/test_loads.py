@@ -6,7 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from helpers import ts
+from helpers import observations, ts
 from oracle import assert_same
 from pyspark.sql import functions as F
 
@@ -48,6 +48,27 @@ def test_loads_last_and_repeat_without_change(spark, data_root, scratch_dir):
     assert rows(stored.master.view().select(*COMMENT_COLUMNS)) == after
 
 
+def test_backlog_is_read_once_and_every_day_has_its_commit(spark, scratch_dir):
+    rows_of = [(1, "a", "t", 1, "2025-03-01 10:00:00", "neutral"), (5, "b", "t", 1, "2025-03-01 11:00:00", "neutral"),
+               (3, "b", "t", 2, "2025-03-02 10:00:00", "neutral"), (4, "a", "t", 2, "2025-03-02 11:00:00", "neutral"),
+               (4, "a", "t", 2, "2025-03-02 11:00:00", "neutral"), (6, "c", "t", 3, "2025-03-03 10:00:00", "neutral")]
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    log = observations(spark, rows_of)
+    log = log.mapInArrow(read, log.schema).withColumn("_day", F.to_date("created_at"))
+    stores = loads.LastingStores(spark, scratch_dir, observations(spark, [(0, "a", "t", 0, "2025-02-01 10:00:00", "neutral")]).drop("seq"))
+    got = [tuple(r)[1:] for r in stores.load(log, "_day")]
+    assert got == [(2, 1, 1, 0), (2, 0, 1, 1), (1, 1, 0, 0)]
+    # Neither the number of days nor that of stores adds to the reads.
+    assert seen.value <= 3 * len(rows_of)
+    after = [{r.id: r.score for r in stores.master.view(before=b).collect()} for b in (0, 1, 2, 3)]
+    assert after == [{"a": 0}, {"a": 1, "b": 1}, {"a": 2, "b": 1}, {"a": 2, "b": 1, "c": 3}]
+
+
 def test_compaction_keeps_every_row_once(spark, sf01, scratch_dir):
     loads.compact_comment_store(spark, sf01, scratch_dir)
     store, archive = (spark.read.parquet(os.path.join(scratch_dir, name)).select(*OBSERVATION_COLUMNS) for name in ("store", "archive"))
