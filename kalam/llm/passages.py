@@ -112,7 +112,7 @@ def without_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: the words left of every text, joined by spaces."""
     fragments = repeated_fragments(docs, word_units, WINDOW, GRAM)
     judged = compared(fragments, repeated_windows, SHARD_BYTES).drop("doc_id", "text_key", "start")
-    places = fragments.drop("anchor", "content").join(judged, ["one", "two"])
+    places = fragments.drop("content").join(judged, ["anchor", "one"])
 
     @F.arrow_udf("struct<n_words long, n_removed long, kept string>")
     def strip(texts: pa.Array, marks: pa.Array) -> pa.Array:

@@ -82,7 +82,7 @@ def without_strings(docs: DataFrame) -> DataFrame:
     first = F.lit(True)
     for name in home:
         first = first & F.col(name).eqNullSafe(F.col(f"home_{name}"))
-    places = (fragments.drop("anchor", "content").join(judged, ["one", "two"])
+    places = (fragments.drop("content").join(judged, ["anchor", "one"])
               .withColumn("low", F.when(first, F.col("low")).otherwise(F.array(F.lit(0).cast("long"))))
               .withColumn("high", F.when(first, F.col("high")).otherwise(F.array("windows"))))
 

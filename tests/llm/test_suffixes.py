@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from kalam.llm import suffixes
+from kalam.llm import fragments, suffixes
 
 
 def test_buckets_equal_windows():
@@ -22,3 +22,14 @@ def test_rotations_of_a_period_stay_apart(spark, order):
     texts = {1: ("abc" * 40)[:100], 2: ("abc" * 40)[:102], 3: ("bca" * 40)[:102]}
     docs = spark.createDataFrame([(i, texts[i]) for i in order], "doc_id long, text string").coalesce(1)
     assert {r.doc_id: bytes(r.kept) for r in suffixes.without_strings(docs).collect()} == {1: texts[1].encode(), 2: b"bc", 3: b""}
+
+
+def test_texts_are_taken_in_small_parts(spark):
+    sizes = spark.sparkContext.accumulator(0)
+
+    def units(data, text):
+        if len(data) > 256 << 10 or len(text) > 1001:
+            sizes.add(1)
+        return suffixes.byte_units(data, text)
+    docs = spark.range(1500).selectExpr("id as doc_id", "repeat(cast(id as string), 200) as text").coalesce(1)
+    assert fragments.repeated_fragments(docs, units, 100, 40).count() and sizes.value == 0
