@@ -4,7 +4,10 @@ The shingles of a document are dealt to ``GROUPS`` groups by their hash; how man
 each group holds is a point. Two documents share at most the sum of the smaller
 counts. So the points are packed into an R-tree: a node knows the largest counts
 below it, and where even these can't give enough shared shingles the search skips
-everything beneath. The pairs that are left are compared on their full sets.
+everything beneath. The pairs that are left have to pass a finer test: each document
+marks for ``MARKS`` small groups whether their number of shingles is odd. Every
+difference in these marks takes a shingle that only one document has, so documents
+with too many of them are not linked. What still remains is compared on full sets.
 
 One tree over all documents would be too large for a task, so documents first
 meet in buckets, without missing a link. If sets of at most ``a`` and ``b``
@@ -40,6 +43,7 @@ from kalam.llm.tables import join_on, read, saved, with_text_key
 
 PERCENT = 90
 GROUPS = 32
+MARKS = 512
 FAN = 8
 TILE, BATCH, COMPARED_AT_ONCE = 2_000, 5_000, 100_000
 SIZES = [1]
@@ -83,8 +87,17 @@ def part_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def odd_groups(values: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
+    """One bit per small group and set: whether the set has an odd number of values in the group."""
+    group, n = np.unique(owner * MARKS + (mix(values + np.uint64(5)) % np.uint64(MARKS)).astype(np.int64), return_counts=True)
+    group = group[n % 2 == 1]
+    bits = np.zeros(sets * MARKS // 64, np.uint64)
+    np.add.at(bits, group // 64, np.uint64(1) << (group % 64).astype(np.uint64))
+    return bits
+
+
 def set_points(column: pa.Array, percent: int) -> pa.Array:
-    """Size, identity, group counts and bucket keys of every text's set."""
+    """Size, identity, group counts, marks and bucket keys of every text's set."""
     out = []
     for _, data, text in text_slices(column):
         values, first = shingles(data, text)
@@ -100,12 +113,14 @@ def set_points(column: pa.Array, percent: int) -> pa.Array:
         out.append(pa.StructArray.from_arrays(
             [pa.array(size), *[pa.array(x.view(np.int64)) for x in total],
              pa.ListArray.from_arrays(pa.array(np.arange(0, len(counts) + 1, GROUPS), pa.int32()), pa.array(counts.astype(np.int32))),
+             pa.ListArray.from_arrays(pa.array(np.arange(0, len(size) + 1) * (MARKS // 64), pa.int32()),
+                                      pa.array(odd_groups(values, owner, len(size)).view(np.int64))),
              pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[order].view(np.int64)))],
-            names=[*SET, "counts", "keys"]))
+            names=[*SET, "counts", "marks", "keys"]))
     return pa.chunked_array(out, POINT).combine_chunks()
 
 
-POINT = pa.struct([(name, pa.int64()) for name in SET] + [("counts", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64()))])
+POINT = pa.struct([(name, pa.int64()) for name in SET] + [("counts", pa.list_(pa.int32())), ("marks", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
 
 class CountTrees:
@@ -150,6 +165,7 @@ def candidates(table: pa.Table, keys: list[str], percent: int, nearest: bool) ->
     """Pairs of classes to compare in the groups of a sorted table: all, or two for every asking row."""
     group = np.cumsum(group_starts(table, keys))
     counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+    marks = table["marks"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, MARKS // 64)
     name, size, component = (table[column].to_numpy() for column in ("class", "n_shingles", "component"))
     asks = table["asks"].to_numpy()
     held, rows = np.flatnonzero(asks != 1), np.flatnonzero(asks != 0)
@@ -161,6 +177,9 @@ def candidates(table: pa.Table, keys: list[str], percent: int, nearest: bool) ->
         for part in np.split(rows, np.flatnonzero(np.diff(met // COMPARED_AT_ONCE)) + 1):
             asking, point, shared = trees.search(group[part], counts[part], size[part], component[part], percent)
             asking, point = part[asking], held[point]
+            differ = np.bitwise_count(marks[asking] ^ marks[point]).sum(axis=1, dtype=np.int64)
+            keep = (100 + percent) * differ <= (100 - percent) * (size[asking] + size[point])
+            asking, point, shared = asking[keep], point[keep], shared[keep]
             if nearest:
                 chosen = []
                 for order in (np.lexsort((name[point], asking)), np.lexsort((name[point], size[point] - 2 * shared, asking))):
@@ -180,7 +199,7 @@ def searched(rows: DataFrame, keys: list[str], percent: int, nearest: bool) -> D
         for table in whole_groups(batches, keys, BATCH):
             yield candidates(table, keys, percent, nearest)
 
-    return (rows.select(*keys, "class", "n_shingles", "component", "asks", "counts").repartition(*keys).sortWithinPartitions(*keys)
+    return (rows.select(*keys, "class", "n_shingles", "component", "asks", "counts", "marks").repartition(*keys).sortWithinPartitions(*keys)
             .mapInArrow(run, "a long, b long").distinct())
 
 
@@ -201,7 +220,7 @@ def tiles_of_rest(member: DataFrame, tile: int = TILE) -> tuple[DataFrame, list[
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT, tile: int = TILE) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``; the component is the smallest id reachable by links."""
-    @F.arrow_udf("struct<n_shingles long, one long, two long, counts array<int>, keys array<long>>")
+    @F.arrow_udf("struct<n_shingles long, one long, two long, counts array<int>, marks array<long>, keys array<long>>")
     def points(texts: pa.Array) -> pa.Array:
         return set_points(texts, percent)
 
@@ -213,11 +232,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, tile: int = TILE) ->
     rows = saved(with_text_key(docs.select("doc_id", "text")).select("doc_id", "text_key", points("text").alias("p"))
                  .select("doc_id", "text_key", "p.*"), "join-points")
     classes = saved(rows.filter("n_shingles > 0").groupBy(*SET).agg(
-        F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("sample"), F.first("counts").alias("counts"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("sample"), F.first("counts").alias("counts"),
+        F.first("marks").alias("marks"), F.first("keys").alias("keys"))
         .withColumn("class", F.monotonically_increasing_id()), "join-classes")
     keyed = classes.select("class", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    places = saved(keyed.join(shared, "key").join(classes.select("class", "n_shingles", "counts"), "class"), "join-buckets")
+    places = saved(keyed.join(shared, "key").join(classes.select("class", "n_shingles", "counts", "marks"), "class"), "join-buckets")
     none = spark.createDataFrame([], "a long, b long")
     groups = none.select(F.col("a").alias("node"), F.col("b").alias("component"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kalam.llm import count_join
@@ -68,6 +69,19 @@ def test_similar_sets_share_a_key():
             assert set(keys[owner == 0]) & set(keys[owner == 1])
 
 
+def test_nearly_similar_sets_are_no_candidates():
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(400)]
+    apart = [" ".join(base[:i] + [f"new{i}"] + base[i + 1:]) for i in range(0, 400, 20)]
+    apart = [" ".join(f"own{i}-{rng.randrange(10**9)}" if at % 25 == 0 else word for at, word in enumerate(text.split())) for i, text in enumerate(apart)]
+    texts = [*apart, apart[0] + " more"]
+    points = count_join.set_points(pa.array(texts), 90).flatten()
+    rows = pa.table(dict(zip(("n_shingles", "one", "two", "counts", "marks", "keys"), points)) | {
+        "key": [1] * len(texts), "class": range(len(texts)), "component": range(len(texts)), "asks": [2] * len(texts)})
+    pairs = count_join.candidates(rows, ["key"], 90, False).to_pylist()
+    assert {(r["a"], r["b"]) for r in pairs} == {(len(apart), 0)}
+
+
 def test_repeated_ids_and_empty_tables(spark):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (5, "other words are here now"), (2, "other words are here now"), (None, "a b c d e f"), (None, None)]
     out = count_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
