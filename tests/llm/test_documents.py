@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kalam.llm import (bpe, language_model, licenses, mixing, near_copies, nearest, passages, quality, suffixes,
                        surrogates)
+from kalam.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, text_key string"
 
@@ -216,6 +218,23 @@ def test_backoff_probabilities_sum_to_one_and_beat_single_words(spark):
     assert scores and sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_scores_do_not_depend_on_slices_and_store_less_than_the_texts(spark, monkeypatch):
+    texts = [" ".join(f"w{int(x)}" for x in np.random.default_rng(i).exponential(300, 400)) for i in range(300)]
+    docs = table(spark, [None, "", *texts])
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(file.stat().st_size for file in root.rglob("*.parquet"))
+    before = stored()
+    whole = rows_of(language_model.text_scores(docs))
+    assert 0 < stored() - before < sum(map(len, texts))
+    monkeypatch.setattr(language_model, "SLICE_TOKENS", 9000)
+    cut = rows_of(language_model.text_scores(docs))
+    assert len(cut) == len(docs.collect()) and any(r.held_out for r in cut.values())
+    for i, row in whole.items():
+        assert cut[i][:6] == row[:6] and cut[i][6:] == pytest.approx(row[6:])
+
+
 def test_discounts_depend_on_ratios_alone():
     kinds = {1: 600, 2: 200, 3: 100, 4: 60, 5: 40, 6: 28}
     large = language_model.discounts({r: n * 10**6 for r, n in kinds.items()})
