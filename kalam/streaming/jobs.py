@@ -333,6 +333,14 @@ def stream_fan_out_stores(spark: SparkSession, data_dir: str, max_files: int | N
 
 # --- comment topics -----------------------------------------------------------------
 
+def typed_batch(batch: DataFrame, prefix: str = ev.DEFAULT_PREFIX) -> DataFrame:
+    """A batch's comment records, decoded and with the reason where that fails.
+
+    Files may hold any number of records, so they are dealt out to all tasks first.
+    """
+    return ev.typed_records(ev.with_prefix(batch, prefix).repartition("topic", "partition", "offset"))
+
+
 class IngestJob:
     """Decode, quarantine, label and upsert comment records per batch.
 
@@ -352,7 +360,7 @@ class IngestJob:
         self.quarantine = join_path(root, "quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        typed = ev.typed_records(ev.with_prefix(batch, self.prefix)).persist()
+        typed = typed_batch(batch, self.prefix).persist()
         try:
             bad = typed.where(F.col("reason").isNotNull() | F.col("id").isNull()).select(
                 "kafka_topic", "partition", "offset", "value",
@@ -428,7 +436,7 @@ def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "token_weights"))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        typed = ev.typed_records(ev.with_prefix(batch)).persist()
+        typed = typed_batch(batch).persist()
         try:
             typed.where(F.col("reason").isNotNull()).select(
                 "kafka_topic", "partition", "offset", "value", "reason").write.mode(

@@ -9,7 +9,7 @@ import pytest
 
 from kalam.operators import latest, stores, topics
 from kalam.operators.sentiment import LinearSentimentModel
-from kalam.schema import COMMENT_COLUMNS
+from kalam.schema import COMMENT_COLUMNS, KAFKA_RECORD_SCHEMA
 from kalam.sources import events as ev
 from kalam.sources.tables import read_table
 from kalam.streaming import jobs
@@ -83,6 +83,20 @@ def test_ingest_equals_batch_upsert(spark, split_dir):
     assert rows(got) == rows(want)
 
 
+def test_records_of_one_file_go_to_several_tasks(spark):
+    # Made-up records that arrive in one part.
+    sent = [("news.comments.sport", 0, i, None, "k", f'{{"id": "{i}"}}') for i in range(100)]
+    batch = spark.createDataFrame(sent, KAFKA_RECORD_SCHEMA).coalesce(1)
+    # Spark would join so few rows into one part again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = jobs.typed_batch(batch).selectExpr("id", "spark_partition_id() AS part").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(int(r.id) for r in got) == list(range(100))
+    assert len({r.part for r in got}) > 1
+
+
 def test_state_store_lookup_gives_the_same_trending(spark, data_root, scratch_dir):
     small = os.path.join(data_root, "sf0.001")
     cur = latest.current_comments(read_table(spark, small, "comment_log"),
